@@ -7,6 +7,7 @@ code generation; nothing runs per row in Python.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 from pyspark.sql import Column
@@ -15,6 +16,10 @@ from pyspark.sql import types as T
 
 ALL_YEARS = "all"
 
+# Environment variable through which a scheduler pins the logical run clock, so
+# that a rerun or back-fill of a past day computes what that day's run computed.
+AS_OF_ENV = "PANTAU_AS_OF"
+
 _INTEGER_TEXT = re.compile(r"-?\d+")
 
 
@@ -43,12 +48,16 @@ def year_label(year) -> str:
 
 
 def as_of_timestamp(as_of=None) -> dt.datetime:
-    """The run clock as a naive UTC datetime; defaults to now.
+    """The run clock as a naive UTC datetime.
 
     Accepts a datetime, a date (midnight), or ISO text such as '2026-12-31' or
-    '2026-12-31 00:00:00'. Aware datetimes are converted to UTC.
+    '2026-12-31 00:00:00'. Aware datetimes are converted to UTC. Without a value
+    the clock is the PANTAU_AS_OF environment variable when set, else now.
     """
     if as_of is None:
+        pinned = os.environ.get(AS_OF_ENV)
+        if pinned:
+            return as_of_timestamp(pinned)
         return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(as_of, dt.datetime):
         if as_of.tzinfo is not None:
