@@ -145,7 +145,7 @@ CHART_BREAKDOWNS_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({_share_sql(d)}) AS {d}_chart" for d in CHART_DIMENSIONS)
 
 
-def _backfill_sql() -> str:
+def _backfill_sql(dimensions=ALL_CHART_DIMENSIONS) -> str:
     years = """
     SELECT 'all' AS label, NULL AS y
     UNION
@@ -153,7 +153,7 @@ def _backfill_sql() -> str:
     UNION
     SELECT CAST(tahun AS VARCHAR), tahun FROM disbursements_current WHERE tahun IS NOT NULL"""
     arms = []
-    for d in ALL_CHART_DIMENSIONS:
+    for d in dimensions:
         arms.append(f"""
     SELECT y.label, '{d}' AS type, CAST(f.{d} AS VARCHAR) AS nama, f.src,
            SUM(f.debitur) AS deb, SUM(f.penyaluran) AS pen
@@ -194,3 +194,6 @@ FROM grouped g LEFT JOIN totals t ON g.label = t.label
 
 
 CHART_BACKFILL_ALL_YEARS_SQL = _backfill_sql()
+CHART_ALL_YEARS_FIVE_DIMENSIONS_SQL = _backfill_sql(CHART_DIMENSIONS)
+CHART_BREAKDOWNS_SIX_DIMENSIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_share_sql(d)}) AS {d}_chart" for d in ALL_CHART_DIMENSIONS)
