@@ -1,10 +1,11 @@
 """Borrowers, amount and borrower share per category, for many dimensions at once.
 
 One scan of each fact table feeds every dimension: the two tables are tagged with
-their source, unioned, and aggregated with GROUPING SETS, one set per
-(source, [year,] dimension) plus (source, [year]) for the total. Spark expands each
-row once per set inside the same code-generated stage and combines map-side, so
-the shuffle carries one partial row per (task, group), whatever the data volume.
+their source, unioned, summed per combination of all requested dimensions, and
+then aggregated with GROUPING SETS, one set per (source, [year,] dimension) plus
+(source, [year]) for the total. Both aggregations combine map-side, so each
+shuffle carries one partial row per (task, group), whatever the data volume, and
+the grouping-set expansion only sees one row per key combination.
 
 The per-source partial rows are then pooled with a set union (an identical
 (category, sums) row from both tables counts once), summed per category, and
@@ -19,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from pantau.functions.scalar import ALL_YEARS, parse_year, percent_share
 from pantau.schemas import BREAKDOWN_COLUMNS, MONEY_SUM
@@ -54,7 +56,12 @@ def source_partials(facts: Facts, dimensions: Sequence[str], year=ALL_YEARS,
     tagged = _tagged(facts, dims, year_value, by_year)
     base = [_SRC] + (["tahun"] if by_year else [])
     sets = [base + [d] for d in dims] + [base]
-    grouped = tagged.groupingSets(
+    # Pre-aggregate by the full key combination first: one decimal addition per
+    # input row (instead of one per grouping set), and the grouping-set
+    # expansion then runs on one row per combination, not per fact row.
+    combined = tagged.groupBy(*base, *dims).agg(F.sum("debitur").alias("debitur"),
+                                                F.sum("penyaluran").alias("penyaluran"))
+    grouped = combined.groupingSets(
         [[F.col(c) for c in s] for s in sets], *[F.col(c) for c in base + dims]
     ).agg(
         F.sum("debitur").alias("deb"),
@@ -79,11 +86,13 @@ def pooled_shares(partials: DataFrame, label_col: str = "tahun") -> DataFrame:
     pooled = (partials.select(label_col, "type", "nama", "deb", "pen").distinct()
               .groupBy(label_col, "type", "nama")
               .agg(F.sum("deb").alias("ttldebitur"), F.sum("pen").alias("ttlpenyaluran")))
-    totals = (pooled.where(F.col("type") == _TOTAL)
-              .select(F.col(label_col).alias("__label"), F.col("ttldebitur").alias("__t")))
-    groups = pooled.where(F.col("type") != _TOTAL)
-    joined = groups.join(totals, groups[label_col].eqNullSafe(totals["__label"]), "left")
-    return joined.select(
+    # The total is spread over its label's rows with a window: one scan of each
+    # table feeds both the groups and the denominator, and a window partition
+    # holds one row per category of that year label, i.e. output rows only.
+    by_label = Window.partitionBy(label_col)
+    joined = pooled.withColumn(
+        "__t", F.max(F.when(F.col("type") == _TOTAL, F.col("ttldebitur"))).over(by_label))
+    return joined.where(F.col("type") != _TOTAL).select(
         "type", "nama", F.col(label_col).alias("tahun"),
         F.col("ttldebitur").cast(T.LongType()).alias("ttldebitur"),
         F.col("ttlpenyaluran").cast(MONEY_SUM).alias("ttlpenyaluran"),
@@ -111,12 +120,12 @@ def breakdowns_by_year(facts: Facts, dimensions: Sequence[str],
     over all rows (NULL tahun included).
     """
     partials = source_partials(facts, dimensions, ALL_YEARS, by_year=True)
-    per_year = (partials.where(F.col("tahun").isNotNull())
-                .withColumn("tahun", F.col("tahun").cast(T.StringType())))
-    frames = per_year
-    if include_all:
-        all_level = (partials.groupBy(_SRC, "type", "nama")
-                     .agg(F.sum("deb").alias("deb"), F.sum("pen").alias("pen"))
-                     .withColumn("tahun", F.lit(ALL_YEARS)))
-        frames = per_year.unionByName(all_level)
-    return pooled_shares(frames).select(*BREAKDOWN_COLUMNS)
+    # Each per-year partial row counts for its own year and for 'all'; one
+    # generator feeds both levels, so the scan is not split into two branches.
+    labels = [F.col("tahun").cast(T.StringType())] + ([F.lit(ALL_YEARS)] if include_all else [])
+    labelled = (partials.select(_SRC, "type", "nama", "deb", "pen",
+                                F.explode(F.array(*labels)).alias("label"))
+                .where(F.col("label").isNotNull())
+                .groupBy(_SRC, "label", "type", "nama")
+                .agg(F.sum("deb").alias("deb"), F.sum("pen").alias("pen")))
+    return pooled_shares(labelled, "label").select(*BREAKDOWN_COLUMNS)

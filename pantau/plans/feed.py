@@ -10,7 +10,8 @@ from pantau.sources.tables import scan_table
 
 
 def _feed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return scan_table(spark, root, "feed_fetches"), scan_table(spark, root, "feed_records")
+    return (scan_table(spark, root, "feed_fetches"),
+            scan_table(spark, root, "feed_records", balanced=True))
 
 
 def read_feed(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -35,4 +36,4 @@ def conform_feed_records(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_feed_records(spark: SparkSession, root: str) -> DataFrame:
     """All landed lines that cannot become fact rows, with a reason."""
-    return quarantine_plan(scan_table(spark, root, "feed_records"))
+    return quarantine_plan(scan_table(spark, root, "feed_records", balanced=True))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from pantau.functions.scalar import ALL_YEARS, as_of_timestamp, parse_year, year_label
 from pantau.operators.join import null_safe_condition
@@ -43,10 +44,11 @@ def category_variants_plan(facts: Facts, columns=VARIANT_COLUMNS) -> DataFrame:
     counts = (long.where(F.col("nama").isNotNull())
               .groupBy("type", "nama").agg(F.count(F.lit(1)).alias("rows"))
               .withColumn("folded", F.lower(F.regexp_replace("nama", r"^\s+|\s+$", ""))))
-    shared = (counts.groupBy("type", "folded").agg(F.count(F.lit(1)).alias("__raw"))
-              .where(F.col("__raw") >= 2).drop("__raw"))
-    return counts.join(shared, ["type", "folded"], "left_semi").select(
-        "type", "folded", "nama", "rows")
+    # Raw values per folded form, counted with a window over the small
+    # per-value frame, so the fact scans are not split into two branches.
+    per_form = Window.partitionBy("type", "folded")
+    return (counts.withColumn("__raw", F.count(F.lit(1)).over(per_form))
+            .where(F.col("__raw") >= 2).select("type", "folded", "nama", "rows"))
 
 
 def category_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -139,18 +141,25 @@ def partial_collisions_plan(facts: Facts, year=ALL_YEARS,
     for the year counts as a (NULL, NULL) total.
     """
     label = year_label(year)
-    partials = source_partials(facts, columns, year)
-    groups = partials.where(F.col("type") != "__total__")
-    sources = facts.history.sparkSession.range(1).select(
-        F.explode(F.array(F.lit("history"), F.lit("current"))).alias("__src"))
-    totals = (sources.join(partials.where(F.col("type") == "__total__"), "__src", "left")
-              .select("__src", F.lit("total").alias("type"),
-                      F.lit(None).cast(T.StringType()).alias("nama"), "deb", "pen"))
-    both = groups.unionByName(totals)
-    shared = (both.groupBy("type", "nama", "deb", "pen")
+    partials = source_partials(facts, columns, year).withColumn("__real", F.lit(1))
+    # A table without rows for the year has no total row; a NULL filler row per
+    # table stands in for it. The filler is unioned rather than joined, so the
+    # fact scans feed one branch only.
+    filler = (facts.history.sparkSession.range(1)
+              .select(F.explode(F.array(F.lit("history"), F.lit("current"))).alias("__src"))
+              .select("__src", F.lit("__total__").alias("type"),
+                      F.lit(None).cast(T.StringType()).alias("nama"),
+                      F.lit(None).cast(partials.schema["deb"].dataType).alias("deb"),
+                      F.lit(None).cast(partials.schema["pen"].dataType).alias("pen"),
+                      F.lit(0).alias("__real")))
+    best = (partials.unionByName(filler).groupBy("__src", "type", "nama")
+            .agg(F.max_by(F.struct("deb", "pen"), "__real").alias("__v"))
+            .select("__src", "type", "nama", "__v.deb", "__v.pen"))
+    shared = (best.groupBy("type", "nama", "deb", "pen")
               .agg(F.min("__src").alias("__a"), F.max("__src").alias("__b"))
               .where(F.col("__a") != F.col("__b")))
-    return shared.select("type", "nama", F.lit(label).alias("tahun"),
+    kind = F.when(F.col("type") == "__total__", F.lit("total")).otherwise(F.col("type"))
+    return shared.select(kind.alias("type"), "nama", F.lit(label).alias("tahun"),
                          F.col("deb").cast(T.LongType()).alias("ttldebitur"),
                          F.col("pen").cast(MONEY_SUM).alias("ttlpenyaluran"))
 

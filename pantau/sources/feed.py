@@ -50,7 +50,10 @@ def parse_lines(records: DataFrame) -> DataFrame:
     """
     parsed = F.from_json(F.col("record"), FEED_TEXT_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    with_json = records.withColumn("__j", parsed)
+    # The parse sits in a one-element generator: filters on the parsed fields
+    # cannot be pushed below it, so the optimizer never inlines (and repeats)
+    # the JSON parse into each predicate. Each line is parsed exactly once.
+    with_json = records.select(*records.columns, F.explode(F.array(parsed)).alias("__j"))
     is_object = _is_object(F.col("record"), F.col(f"__j.{CORRUPT}"))
     fields = [F.when(is_object, F.col(f"__j.{c}")).alias(c) for c in FACT_COLUMNS]
     corrupt = F.when(F.col("record").isNotNull() & ~is_object, F.col("record")).alias(CORRUPT)

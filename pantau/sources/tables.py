@@ -18,9 +18,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as Parquet under ``root`` with its schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one large Parquet row group is read by a single task; a
+    round-robin repartition lets every core work on it. A table already split
+    at least as finely as the default parallelism (any large table on a real
+    cluster) is returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def scan_table(spark: SparkSession, root: str, name: str, balanced: bool = False) -> DataFrame:
+    """Read table ``name`` stored as Parquet under ``root`` with its schema.
+
+    With ``balanced`` the scan is spread over all cores when it would otherwise
+    run in fewer tasks (see ``spread``); use it for large tables whose rows are
+    expensive to process.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(df) if balanced else df
 
 
 @dataclass(frozen=True)
