@@ -178,6 +178,32 @@ def lender_portfolio(spark: SparkSession, root: str) -> DataFrame:
         "oslpembiayaan")
 
 
+def monthly_trend_plan(facts: Facts) -> DataFrame:
+    """Borrowers and amount per (tahun, bulan), each table summed on its own
+    and identical per-table month totals counted once, as on the charts."""
+    summed = combine_sources(facts.frames(), ["tahun", "bulan"], FACT_MEASURES)
+    return summed.select("tahun", "bulan", "ttldebitur", "ttlpenyaluran")
+
+
+def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Disbursement trend: borrowers and amount per year and month."""
+    return monthly_trend_plan(load_facts(spark, root))
+
+
+def outstanding_by_province(spark: SparkSession, root: str) -> DataFrame:
+    """Active borrowers and balances per province of the balance table, with
+    the map coordinates of the exactly matching name (NULL when none)."""
+    balances = scan_table(spark, root, "outstanding_balances")
+    summed = _money(balances.groupBy("provinsi").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.sum(c).alias(c) for c in
+          ("debituraktif", "oslpenyaluran", "totalpencairan", "oslpembiayaan")]),
+        "oslpenyaluran", "totalpencairan", "oslpembiayaan")
+    located = attach_coordinates(summed, scan_table(spark, root, "province_coordinates"))
+    return located.select("provinsi", "rows", "debituraktif", "oslpenyaluran",
+                          "totalpencairan", "oslpembiayaan", "latitude", "longitude")
+
+
 PERIOD_TOTALS_SQL = """
 SELECT CAST(SUM(deb) AS BIGINT) AS ttldebitur, CAST(SUM(pen) AS DECIMAL(38,2)) AS ttlpenyaluran
 FROM (
@@ -285,3 +311,26 @@ SELECT COALESCE(d.penyalur, b.penyalur) AS penyalur, d.debitur, d.penyaluran,
        b.debituraktif, b.oslpenyaluran, b.totalpencairan, b.oslpembiayaan
 FROM disbursed d FULL OUTER JOIN balances b ON d.penyalur IS NOT DISTINCT FROM b.penyalur
 """
+
+MONTHLY_TREND_SQL = """
+SELECT tahun, bulan, CAST(SUM(deb) AS BIGINT) AS ttldebitur,
+       CAST(SUM(pen) AS DECIMAL(38,2)) AS ttlpenyaluran
+FROM (
+    SELECT tahun, bulan, SUM(debitur) AS deb, SUM(penyaluran) AS pen
+    FROM disbursements_history GROUP BY tahun, bulan
+    UNION
+    SELECT tahun, bulan, SUM(debitur) AS deb, SUM(penyaluran) AS pen
+    FROM disbursements_current GROUP BY tahun, bulan
+) AS partials
+GROUP BY tahun, bulan
+"""
+
+OUTSTANDING_BY_PROVINCE_SQL = """
+SELECT o.provinsi, COUNT(*) AS rows, CAST(SUM(o.debituraktif) AS BIGINT) AS debituraktif,
+       CAST(SUM(o.oslpenyaluran) AS DECIMAL(38,2)) AS oslpenyaluran,
+       CAST(SUM(o.totalpencairan) AS DECIMAL(38,2)) AS totalpencairan,
+       CAST(SUM(o.oslpembiayaan) AS DECIMAL(38,2)) AS oslpembiayaan,
+       c.latitude, c.longitude
+FROM outstanding_balances o LEFT JOIN province_coordinates c ON o.provinsi = c.name
+GROUP BY o.provinsi, c.latitude, c.longitude
+"""

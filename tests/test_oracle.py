@@ -41,6 +41,8 @@ REPORTS = [
     (dashboard.province_map_by_year, dashboard.PROVINCE_MAP_BY_YEAR_SQL),
     (dashboard.outstanding_by_lender, dashboard.OUTSTANDING_BY_LENDER_SQL),
     (dashboard.lender_portfolio, dashboard.LENDER_PORTFOLIO_SQL),
+    (dashboard.monthly_trend, dashboard.MONTHLY_TREND_SQL),
+    (dashboard.outstanding_by_province, dashboard.OUTSTANDING_BY_PROVINCE_SQL),
     (quality.category_variants, quality.CATEGORY_VARIANTS_SQL),
     (quality.fact_null_profile, quality.FACT_NULL_PROFILE_SQL),
     (quality.yearly_totals_by_source, quality.YEARLY_TOTALS_BY_SOURCE_SQL),
@@ -68,6 +70,7 @@ JOBS = [
 
 # Reports that must fail on a coordinate table with a repeated name.
 NEEDS_UNIQUE_COORDINATES = {"province_map", "province_map_by_year", "run_refresh_dashboard",
+                            "outstanding_by_province",
                             "run_upsert_province_map", "run_dispatch_job"}
 
 
