@@ -76,6 +76,11 @@ def run_date_parts(as_of=None) -> tuple[dt.date, int]:
     return ts.date(), ts.year
 
 
+def stamp_modified(df, as_of=None, column: str = "moddate"):
+    """``df`` with ``column`` set to the run clock as a TIMESTAMP."""
+    return df.withColumn(column, F.lit(as_of_timestamp(as_of)).cast(T.TimestampType()))
+
+
 def percent_share(part: Column, total: Column) -> Column:
     """100 * part / total as an INT, exactly rounded half away from zero.
 

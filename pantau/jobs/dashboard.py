@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pantau.functions.scalar import ALL_YEARS, as_of_timestamp, parse_year
+from pantau.functions.scalar import ALL_YEARS, parse_year, stamp_modified
 from pantau.jobs.common import store_facts, store_over
 from pantau.operators.join import require_unique
 from pantau.operators.merge import update_where, upsert
@@ -39,8 +38,7 @@ def headline_update(totals: DataFrame, facts: Facts, outstanding: DataFrame, yea
                     as_of=None) -> DataFrame:
     """Every stored headline row with the new balances and stamp, and the
     lifetime totals when ``year`` is 'all' (other years filter nothing)."""
-    values = outstanding_totals_plan(outstanding).withColumn(
-        "moddate", F.lit(as_of_timestamp(as_of)).cast(T.TimestampType()))
+    values = stamp_modified(outstanding_totals_plan(outstanding), as_of)
     if parse_year(year) is None:
         values = values.crossJoin(lifetime_totals_plan(facts))
     return update_where(totals, values)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from pantau.functions.scalar import ALL_YEARS, parse_year, percent_share
+from pantau.operators.filters import filter_year
 from pantau.schemas import BREAKDOWN_COLUMNS, MONEY_SUM
 from pantau.sources.tables import Facts
 
@@ -36,8 +37,7 @@ def _tagged(facts: Facts, dimensions: Sequence[str], year: int | None,
     keep = columns + (["tahun"] if by_year and "tahun" not in columns else [])
     frames = []
     for src, df in facts.sources():
-        if year is not None:
-            df = df.where(F.col("tahun") == F.lit(year))
+        df = filter_year(df, ALL_YEARS if year is None else year)
         frames.append(df.select(F.lit(src).alias(_SRC), *keep, "debitur", "penyaluran"))
     return frames[0].unionByName(frames[1])
 

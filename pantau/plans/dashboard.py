@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pantau.functions.scalar import ALL_YEARS, as_of_timestamp, parse_year
+from pantau.functions.scalar import ALL_YEARS
 from pantau.operators.aggregate import FACT_MEASURES, combine_sources, global_sums
+from pantau.operators.filters import filter_current_year, filter_year
 from pantau.operators.join import attach_coordinates, require_unique
 from pantau.schemas import MONEY_SUM
 from pantau.sources.tables import Facts, load_facts, scan_table
@@ -34,10 +35,7 @@ def _money(df: DataFrame, *names: str) -> DataFrame:
 
 
 def _year_filtered(facts: Facts, year) -> list[DataFrame]:
-    value = parse_year(year)
-    if value is None:
-        return facts.frames()
-    return [df.where(F.col("tahun") == F.lit(value)) for df in facts.frames()]
+    return [filter_year(df, year) for df in facts.frames()]
 
 
 def period_totals_plan(facts: Facts, year=ALL_YEARS, dedupe_partials: bool = True) -> DataFrame:
@@ -84,8 +82,7 @@ def outstanding_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def target_progress_plan(history: DataFrame, as_of=None) -> DataFrame:
     """This year's borrowers and amount from the history table alone."""
-    year = as_of_timestamp(as_of).year
-    return _money(global_sums(history.where(F.col("tahun") == F.lit(year)), FACT_MEASURES),
+    return _money(global_sums(filter_current_year(history, as_of), FACT_MEASURES),
                   "ttlpenyaluran")
 
 
@@ -96,9 +93,8 @@ def target_progress(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def target_progress_all_sources(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """This year's borrowers and amount over both tables, every row counted."""
-    year = as_of_timestamp(as_of).year
     facts = load_facts(spark, root)
-    pooled = facts.history.unionByName(facts.current).where(F.col("tahun") == F.lit(year))
+    pooled = filter_current_year(facts.history.unionByName(facts.current), as_of)
     return _money(global_sums(pooled, FACT_MEASURES), "ttlpenyaluran")
 
 

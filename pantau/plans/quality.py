@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from pantau.functions.scalar import ALL_YEARS, as_of_timestamp, parse_year, year_label
+from pantau.functions.scalar import ALL_YEARS, as_of_timestamp, year_label
+from pantau.operators.filters import filter_year
 from pantau.operators.join import null_safe_condition
 from pantau.plans.breakdown import source_partials
 from pantau.schemas import (CHART_DIMENSIONS, FACT_COLUMNS, FACT_TEXT_COLUMNS, FACT_TYPES,
@@ -195,9 +196,7 @@ def chart_unmatched_categories_plan(facts: Facts, chart: DataFrame, year=ALL_YEA
     """Categories computed but not stored ('new') or stored but not computed
     ('stale') for one year value; NULL matches NULL."""
     label = year_label(year)
-    value = parse_year(year)
-    frames = [df if value is None else df.where(F.col("tahun") == F.lit(value))
-              for df in facts.frames()]
+    frames = [filter_year(df, year) for df in facts.frames()]
     computed = (_stacked_values(frames[0], dimensions)
                 .unionByName(_stacked_values(frames[1], dimensions)).distinct())
     stored = (chart.where(F.col("type").isin(*dimensions) & (F.col("tahun") == F.lit(label)))
