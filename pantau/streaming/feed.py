@@ -23,6 +23,8 @@ to 30 days, far beyond the hours by which feed lines are late.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,6 +182,25 @@ def maintain_current_totals(lines: DataFrame, fetches: DataFrame, store: TableSt
     return writer.start()
 
 
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set for new streaming
+    queries, restoring the session's value afterwards.
+
+    A stateful query fixes its number of state partitions when it first starts
+    and keeps it across restarts. The default is the cluster's default
+    parallelism, one state partition per core, rather than the session's
+    batch-oriented setting.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _feed_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return (feed_line_stream(spark, root, "feed_records.parquet"),
             scan_table(spark, root, "feed_fetches"))
@@ -190,10 +211,11 @@ def run_stream_feed_landing(spark: SparkSession, root: str, work: str | None = N
     """Land every line available under ``root`` and return the landed facts."""
     work = work or new_work_folder(spark, "pantau-landing")
     lines, fetches = _feed_inputs(spark, root)
-    queries = land_feed(lines, fetches, f"{work}/facts", f"{work}/quarantine",
-                        f"{work}/_checkpoints")
-    for q in queries:
-        q.awaitTermination()
+    with state_partitions(spark):
+        queries = land_feed(lines, fetches, f"{work}/facts", f"{work}/quarantine",
+                            f"{work}/_checkpoints")
+        for q in queries:
+            q.awaitTermination()
     return spark.read.schema(LANDED_FACTS_SCHEMA).parquet(f"{work}/facts")
 
 
@@ -203,7 +225,9 @@ def run_stream_current_snapshot(spark: SparkSession, root: str, work: str | None
     work = work or new_work_folder(spark, "pantau-snapshot")
     store = TableStore(spark, f"{work}/tables")
     lines, fetches = _feed_inputs(spark, root)
-    maintain_current_snapshot(lines, fetches, store, f"{work}/_checkpoint").awaitTermination()
+    with state_partitions(spark):
+        maintain_current_snapshot(lines, fetches, store,
+                                  f"{work}/_checkpoint").awaitTermination()
     return store.read(SNAPSHOT).select("req_year", *POSITION, *FACT_COLUMNS)
 
 
@@ -213,5 +237,7 @@ def run_stream_current_totals(spark: SparkSession, root: str, work: str | None =
     work = work or new_work_folder(spark, "pantau-totals")
     store = TableStore(spark, f"{work}/tables")
     lines, fetches = _feed_inputs(spark, root)
-    maintain_current_totals(lines, fetches, store, f"{work}/_checkpoint").awaitTermination()
+    with state_partitions(spark):
+        maintain_current_totals(lines, fetches, store,
+                                f"{work}/_checkpoint").awaitTermination()
     return store.read(CURRENT_TOTALS)
