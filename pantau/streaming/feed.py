@@ -39,6 +39,7 @@ from pantau.sources.tables import scan_table
 
 DEFAULT_LATE_TOLERANCE = "30 days"
 LANDED = "feed_landed"
+LANDED_FETCHES = "feed_landed_fetches"
 SNAPSHOT = "current_snapshot"
 FETCH_TOTALS = "fetch_province_totals"
 CURRENT_TOTALS = "current_totals"
@@ -104,19 +105,43 @@ def _newest_fetch_per_year(candidates: DataFrame) -> DataFrame:
 def snapshot_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Land one micro-batch of typed good lines and refresh the years it touched.
 
-    Idempotent per ``batch_id``: a replayed batch is not landed twice.
+    Idempotent per ``batch_id``: a replayed batch is neither landed nor indexed
+    twice. The newest fetch per year comes from a small per-fetch index, and
+    only that fetch's lines are read back (a literal fetch_id filter that
+    reaches the Parquet scan); each year's snapshot is its own table, so a
+    batch rewrites only the years it touched.
     """
-    store.append(LANDED, batch, tag=f"batch-{batch_id}")
-    touched = [r["req_year"] for r in batch.select("req_year").distinct().collect()]
+    tag = f"batch-{batch_id}"
+    fetches = batch.select("req_year", "fetch_id", "requested_at").distinct()
+    store.append(LANDED, batch, tag=tag)
+    store.append(LANDED_FETCHES, fetches, tag=tag)
+    touched = {r["req_year"] for r in fetches.select("req_year").distinct().collect()}
     if not touched:
         return
+    newest = (_newest_fetch_per_year(store.read(LANDED_FETCHES))
+              .where(F.col("req_year").isin(*touched)).collect())
     landed = store.read(LANDED)
-    newest = _newest_fetch_per_year(landed.select("req_year", "fetch_id", "requested_at"))
-    fresh = landed.join(newest, ["req_year", "fetch_id"], "left_semi")
-    if store.has_table(SNAPSHOT):
-        kept = store.read(SNAPSHOT).where(~F.col("req_year").isin(*touched))
-        fresh = fresh.where(F.col("req_year").isin(*touched)).unionByName(kept)
-    store.publish(SNAPSHOT, fresh.select(*landed.columns))
+    for row in newest:
+        lines = landed.where(F.col("fetch_id") == F.lit(row["fetch_id"]))
+        store.publish(_snapshot_table(row["req_year"]), lines)
+
+
+def _snapshot_table(year) -> str:
+    return f"{SNAPSHOT}_{'null' if year is None else year}"
+
+
+def read_current_snapshot(store: TableStore) -> DataFrame:
+    """The snapshot of every requested year, as one frame."""
+    years = sorted({r["req_year"] for r in store.read(LANDED_FETCHES)
+                    .select("req_year").distinct().collect()}, key=str)
+    frames = [store.read(_snapshot_table(y)) for y in years
+              if store.has_table(_snapshot_table(y))]
+    if not frames:
+        return store.read(LANDED).limit(0)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
 
 
 def maintain_current_snapshot(lines: DataFrame, fetches: DataFrame, store: TableStore,
@@ -228,7 +253,7 @@ def run_stream_current_snapshot(spark: SparkSession, root: str, work: str | None
     with state_partitions(spark):
         maintain_current_snapshot(lines, fetches, store,
                                   f"{work}/_checkpoint").awaitTermination()
-    return store.read(SNAPSHOT).select("req_year", *POSITION, *FACT_COLUMNS)
+    return read_current_snapshot(store).select("req_year", *POSITION, *FACT_COLUMNS)
 
 
 def run_stream_current_totals(spark: SparkSession, root: str, work: str | None = None

@@ -88,7 +88,7 @@ def test_snapshot_and_totals_follow_the_newest_fetch(spark, sf001, work, staged)
                                           f"{work}/ck-totals").awaitTermination()
     expected, _ = _expected_snapshot(spark, sf001)
     cols = ["req_year", "fetch_id", "page_no", "line_no", "debitur", "penyaluran", "jk"]
-    got = store.read(streaming.SNAPSHOT)
+    got = streaming.read_current_snapshot(store)
     assert Counter(map(tuple, got.select(*cols).collect())) == \
         Counter(map(tuple, expected.select(*cols).collect()))
     totals = expected.groupBy("req_year", "provinsi").agg(
