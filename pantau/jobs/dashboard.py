@@ -9,6 +9,7 @@ is checked before any write, so a repeated name changes no table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,65 +19,76 @@ from pantau.operators.join import require_unique
 from pantau.operators.merge import update_where, upsert
 from pantau.plans.dashboard import (LIFETIME_TOTALS_SQL, OUTSTANDING_TOTALS_SQL,
                                     PROVINCE_MAP_SQL, TARGET_PROGRESS_SQL,
-                                    lifetime_totals_plan, outstanding_totals_plan,
-                                    province_map_plan, target_progress_plan)
+                                    lifetime_totals_from_partials, outstanding_totals_plan,
+                                    province_map_from_partials, province_map_plan,
+                                    province_year_partials, target_progress_from_partials,
+                                    target_progress_plan)
 from pantau.sinks.store import TableStore
-from pantau.sources.tables import Facts
 
 TARGET_TYPE = "debitur"
 
 
-def target_update(targets: DataFrame, history: DataFrame, as_of=None) -> DataFrame:
-    """Targets with ttldata on 'debitur' rows set to this year's history
-    borrowers, NULL included; other rows unchanged."""
-    progress = target_progress_plan(history, as_of).select(
-        F.col("ttldebitur").alias("ttldata"))
-    return update_where(targets, progress, F.col("type") == F.lit(TARGET_TYPE))
+def target_update(targets: DataFrame, progress: DataFrame) -> DataFrame:
+    """Targets with ttldata on rows typed exactly 'debitur' set to the progress
+    row's borrowers, NULL included; other rows unchanged."""
+    return update_where(targets, progress.select(F.col("ttldebitur").alias("ttldata")),
+                        F.col("type") == F.lit(TARGET_TYPE))
 
 
-def headline_update(totals: DataFrame, facts: Facts, outstanding: DataFrame, year=ALL_YEARS,
-                    as_of=None) -> DataFrame:
+def headline_update(totals: DataFrame, lifetime: DataFrame, outstanding: DataFrame,
+                    year=ALL_YEARS, as_of=None) -> DataFrame:
     """Every stored headline row with the new balances and stamp, and the
     lifetime totals when ``year`` is 'all' (other years filter nothing)."""
     values = stamp_modified(outstanding_totals_plan(outstanding), as_of)
     if parse_year(year) is None:
-        values = values.crossJoin(lifetime_totals_plan(facts))
+        values = values.crossJoin(lifetime)
     return update_where(totals, values)
 
 
-def map_update(stored: DataFrame, facts: Facts, coordinate: DataFrame) -> DataFrame:
-    """The stored map with per-province totals upserted by exact name."""
-    computed = province_map_plan(facts, coordinate)
+def map_update(stored: DataFrame, computed: DataFrame) -> DataFrame:
+    """The stored map with computed provinces upserted by exact name."""
     return upsert(stored, computed, ["nama"], check_unique=False)
 
 
 def update_target_progress(store: TableStore, as_of=None) -> int:
     """Publish targets with this year's history borrowers as progress."""
-    return store.publish("targets", target_update(
-        store.read("targets"), store.read("disbursements_history"), as_of))
+    progress = target_progress_plan(store.read("disbursements_history"), as_of)
+    return store.publish("targets", target_update(store.read("targets"), progress))
 
 
 def upsert_province_map(store: TableStore) -> int:
     """Publish the dashboard map with refreshed provinces; stale ones stay."""
     coordinate = store.read("province_coordinates")
     require_unique(coordinate, ["name"], "province_coordinates")
-    return store.publish("dashboard_map", map_update(
-        store.read("dashboard_map"), store_facts(store), coordinate))
+    computed = province_map_plan(store_facts(store), coordinate)
+    return store.publish("dashboard_map", map_update(store.read("dashboard_map"), computed))
 
 
 def refresh_dashboard(store: TableStore, year=ALL_YEARS, as_of=None) -> dict[str, int]:
-    """Refresh targets, the headline row and the map; returns new versions."""
+    """Refresh targets, the headline row and the map; returns new versions.
+
+    All three come from one aggregate of each fact table by (year, province),
+    kept in memory (spilling to disk) for the three writes, so a refresh scans
+    each fact table once. The coordinate check runs before any write.
+    """
     parse_year(year)
     coordinate = store.read("province_coordinates")
     require_unique(coordinate, ["name"], "province_coordinates")
-    facts = store_facts(store)
-    plans = {
-        "targets": target_update(store.read("targets"), facts.history, as_of),
-        "dashboard_totals": headline_update(store.read("dashboard_totals"), facts,
-                                            store.read("outstanding_balances"), year, as_of),
-        "dashboard_map": map_update(store.read("dashboard_map"), facts, coordinate),
-    }
-    return {name: store.publish(name, df) for name, df in plans.items()}
+    partials = province_year_partials(store_facts(store)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        plans = {
+            "targets": target_update(store.read("targets"),
+                                     target_progress_from_partials(partials, as_of)),
+            "dashboard_totals": headline_update(
+                store.read("dashboard_totals"), lifetime_totals_from_partials(partials),
+                store.read("outstanding_balances"), year, as_of),
+            "dashboard_map": map_update(store.read("dashboard_map"),
+                                        province_map_from_partials(partials, coordinate)),
+        }
+        return {name: store.publish(name, df) for name, df in plans.items()}
+    finally:
+        partials.unpersist()
 
 
 def run_refresh_dashboard(spark: SparkSession, root: str, year=ALL_YEARS, as_of=None,

@@ -98,26 +98,33 @@ def target_progress_all_sources(spark: SparkSession, root: str, as_of=None) -> D
     return _money(global_sums(pooled, FACT_MEASURES), "ttlpenyaluran")
 
 
-def province_map_plan(facts: Facts, coordinate: DataFrame, by_year: bool = False) -> DataFrame:
-    """Borrowers, amount and coordinates per province (and year when asked).
-
-    Each table is summed per province first and the coordinates are attached to
-    those few rows, which equals joining before summing because coordinate names
-    are unique (checked: a repeated name raises DuplicateKeyError). Identical
-    (province, sums, coordinates) rows from both tables count once.
+def province_year_partials(facts: Facts) -> DataFrame:
+    """Per-table sums by (tahun, provinsi): (__src, tahun, provinsi, debitur,
+    penyaluran). One scan of each table; a few hundred rows. The province map,
+    the lifetime totals and this year's target progress can all be derived from
+    it, because a sum over a group equals the sum of its sub-group sums."""
+    frames = [df.groupBy("tahun", "provinsi")
+              .agg(F.sum("debitur").alias("debitur"), F.sum("penyaluran").alias("penyaluran"))
+              .withColumn("__src", F.lit(src)) for src, df in facts.sources()]
+    return frames[0].unionByName(frames[1])
+
+
+def province_map_from_partials(partials: DataFrame, coordinate: DataFrame,
+                               by_year: bool = False) -> DataFrame:
+    """The province map from ``province_year_partials``.
+
+    Coordinates are attached to per-province sums, which equals joining before
+    summing because coordinate names are unique (checked: a repeated name
+    raises DuplicateKeyError). Identical (province, sums, coordinates) rows
+    from both tables count once.
     """
     keys = (["tahun"] if by_year else []) + ["provinsi"]
-    measures = {"debitur": "debitur", "penyaluran": "penyaluran"}
     require_unique(coordinate, ["name"], "province_coordinates")
-    partials = []
-    for df in facts.frames():
-        summed = df.groupBy(*keys).agg(F.sum("debitur").alias("debitur"),
-                                       F.sum("penyaluran").alias("penyaluran"))
-        partials.append(summed)
-    pooled = partials[0].unionByName(partials[1])
-    located = attach_coordinates(pooled, coordinate).distinct()
+    per_source = partials.groupBy("__src", *keys).agg(
+        F.sum("debitur").alias("debitur"), F.sum("penyaluran").alias("penyaluran"))
+    located = attach_coordinates(per_source, coordinate).drop("__src").distinct()
     combined = (located.groupBy(*keys, "latitude", "longitude")
-                .agg(*[F.sum(c).alias(c) for c in measures]))
+                .agg(F.sum("debitur").alias("debitur"), F.sum("penyaluran").alias("penyaluran")))
     return combined.select(
         *(["tahun"] if by_year else []),
         F.col("provinsi").alias("nama"),
@@ -126,6 +133,28 @@ def province_map_plan(facts: Facts, coordinate: DataFrame, by_year: bool = False
         "latitude", "longitude")
 
 
+def lifetime_totals_from_partials(partials: DataFrame) -> DataFrame:
+    """Lifetime totals from ``province_year_partials``: per-table totals pooled
+    with a set union, then added; one row."""
+    per_source = partials.groupBy("__src").agg(F.sum("debitur").alias("deb"),
+                                               F.sum("penyaluran").alias("pen"))
+    pooled = per_source.select("deb", "pen").distinct()
+    return pooled.agg(F.sum("deb").alias("total_debitur"),
+                      F.sum("pen").cast(MONEY_SUM).alias("total_penyaluran"))
+
+
+def target_progress_from_partials(partials: DataFrame, as_of=None) -> DataFrame:
+    """This year's history borrowers and amount from ``province_year_partials``."""
+    history = partials.where(F.col("__src") == F.lit("history"))
+    return _money(global_sums(filter_current_year(history, as_of), FACT_MEASURES),
+                  "ttlpenyaluran")
+
+
+def province_map_plan(facts: Facts, coordinate: DataFrame, by_year: bool = False) -> DataFrame:
+    """Borrowers, amount and coordinates per province (and year when asked)."""
+    return province_map_from_partials(province_year_partials(facts), coordinate, by_year)
+
+
 def province_map(spark: SparkSession, root: str) -> DataFrame:
     """Province map rows over all years of both fact tables."""
     return province_map_plan(load_facts(spark, root),
