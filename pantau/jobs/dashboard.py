@@ -39,10 +39,10 @@ def headline_update(totals: DataFrame, lifetime: DataFrame, outstanding: DataFra
                     year=ALL_YEARS, as_of=None) -> DataFrame:
     """Every stored headline row with the new balances and stamp, and the
     lifetime totals when ``year`` is 'all' (other years filter nothing)."""
-    values = stamp_modified(outstanding_totals_plan(outstanding), as_of)
+    updated = update_where(totals, stamp_modified(outstanding_totals_plan(outstanding), as_of))
     if parse_year(year) is None:
-        values = values.crossJoin(lifetime)
-    return update_where(totals, values)
+        updated = update_where(updated, lifetime)
+    return updated
 
 
 def map_update(stored: DataFrame, computed: DataFrame) -> DataFrame:

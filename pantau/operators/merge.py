@@ -21,17 +21,22 @@ _MATCH = "__matched"
 def update_where(target: DataFrame, values: DataFrame, condition: Column | None = None
                  ) -> DataFrame:
     """Set the columns of the one-row ``values`` on every target row matching
-    ``condition`` (all rows when None). Never adds or removes rows."""
-    prefixed = values.select(*[F.col(c).alias(f"__new_{c}") for c in values.columns])
-    joined = target.crossJoin(F.broadcast(prefixed.limit(1)))
+    ``condition`` (all rows when None). Never adds or removes rows.
+
+    ``values`` is read as one scalar subquery returning a struct, computed once
+    and reused for every column; no join is involved. More than one row in
+    ``values`` fails the query; no row sets NULLs.
+    """
+    packed = values.select(F.struct(*values.columns).alias("__v")).scalar()
     hit = F.lit(True) if condition is None else F.coalesce(condition, F.lit(False))
     out = []
     for c in target.columns:
         if c in values.columns:
-            out.append(F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c))
+            new = packed.getField(c).cast(target.schema[c].dataType)
+            out.append(F.when(hit, new).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return target.select(*out)
 
 
 def _keyed_join(target: DataFrame, updates: DataFrame, keys: Sequence[str], how: str,
