@@ -4,7 +4,8 @@ The fetch used is the one for the run date (cod) and its year requested last.
 It is judged before anything is replaced: an error reply, a missing fetch, or
 an empty fetch (reply '[]' or no good line, unless ``allow_empty``) raises
 FeedRejected and leaves the table as it was. Good lines become the new table
-whole; bad lines go to the ``feed_quarantine`` table with their position.
+whole, stored by year so that year filters prune folders; bad lines go to
+the ``feed_quarantine`` table with their position.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def refresh_current(store: TableStore, fetches: DataFrame, records: DataFrame,
             raise FeedRejected(f"fetch {chosen['fetch_id']} holds no good line")
         bad = judged.where(~F.col("good")).select(*POSITION, "record", "reason")
         store.append(QUARANTINE, bad)
-        return store.publish(CURRENT, good.select(*FACT_COLUMNS))
+        return store.publish(CURRENT, good.select(*FACT_COLUMNS), partition_by=["tahun"])
     finally:
         judged.unpersist()
 
