@@ -40,6 +40,9 @@ from pantau.sources.tables import scan_table
 DEFAULT_LATE_TOLERANCE = "30 days"
 LANDED = "feed_landed"
 LANDED_FETCHES = "feed_landed_fetches"
+# Landed lines are appended once per micro-batch; every this many batches the
+# append chain is folded into one version so reads stay cheap.
+COMPACT_EVERY = 100
 SNAPSHOT = "current_snapshot"
 FETCH_TOTALS = "fetch_province_totals"
 CURRENT_TOTALS = "current_totals"
@@ -114,7 +117,13 @@ def snapshot_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     tag = f"batch-{batch_id}"
     fetches = batch.select("req_year", "fetch_id", "requested_at").distinct()
     store.append(LANDED, batch, tag=tag)
-    store.append(LANDED_FETCHES, fetches, tag=tag)
+    if store.latest_tag(LANDED_FETCHES) != tag:
+        index = fetches
+        if store.has_table(LANDED_FETCHES):
+            index = store.read(LANDED_FETCHES).unionByName(fetches).distinct()
+        store.publish(LANDED_FETCHES, index, tag=tag)
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        store.compact(LANDED)
     touched = {r["req_year"] for r in fetches.select("req_year").distinct().collect()}
     if not touched:
         return
@@ -166,7 +175,7 @@ def totals_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Add one micro-batch to the per-(year, fetch, province) totals and
     republish the totals of each year's newest fetch. Idempotent per batch."""
     tag = f"batch-{batch_id}"
-    if tag in store.committed_tags(FETCH_TOTALS):
+    if store.latest_tag(FETCH_TOTALS) == tag:
         return
     keys = ["req_year", "fetch_id", "requested_at", "provinsi"]
     summed = batch.groupBy(*keys).agg(
