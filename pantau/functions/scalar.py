@@ -77,8 +77,13 @@ def run_date_parts(as_of=None) -> tuple[dt.date, int]:
 
 
 def stamp_modified(df, as_of=None, column: str = "moddate"):
-    """``df`` with ``column`` set to the run clock as a TIMESTAMP."""
-    return df.withColumn(column, F.lit(as_of_timestamp(as_of)).cast(T.TimestampType()))
+    """``df`` with ``column`` set to the run clock as a TIMESTAMP.
+
+    The clock is passed as an aware UTC datetime, so the stored instant does not
+    depend on the time zone of the machine that builds the plan.
+    """
+    instant = as_of_timestamp(as_of).replace(tzinfo=dt.timezone.utc)
+    return df.withColumn(column, F.lit(instant).cast(T.TimestampType()))
 
 
 def percent_share(part: Column, total: Column) -> Column:
