@@ -133,3 +133,47 @@ def test_read_feed_keeps_unreadable_lines_whole(spark):
     judged = {r["line_no"]: r["good"] for r in judge_lines(
         spark.createDataFrame(rows, FEED_RECORDS_SCHEMA)).collect()}
     assert judged == {0: True, 1: False, 2: False, 3: False, 4: False, 5: False}
+
+
+def _chosen_fetch(root, cod, year):
+    rows = duckdb.connect().execute(
+        f"SELECT fetch_id, requested_at FROM '{root}/feed_fetches.parquet' "
+        f"WHERE cod = DATE '{cod}' AND req_year = {year}").fetchall()
+    return max(rows, key=lambda r: (r[1], r[0]))[0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_read_feed_matches_python(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    fid = _chosen_fetch(root, "2026-12-31", 2026)
+    expected = Counter()
+    for f, p, n, r in _records(root):
+        if f != fid:
+            continue
+        try:
+            obj = json.loads(r) if r is not None else None
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict):
+            fields = tuple(None if obj.get(c) is None else
+                           obj[c] if isinstance(obj[c], str) else json.dumps(obj[c])
+                           for c in FACT_COLUMNS)
+            expected[(f, p, n) + fields + (None,)] += 1
+        else:
+            expected[(f, p, n) + (None,) * len(FACT_COLUMNS) + (r,)] += 1
+    got = Counter(tuple(r) for r in feed.read_feed(spark, root, "2026-12-31").collect())
+    assert got == expected
+
+
+def test_refresh_current_matches_python(spark, sf001, work):
+    from pantau.jobs.ingest import run_refresh_current
+    fid = _chosen_fetch(sf001, "2026-12-31", 2026)
+    expected = Counter()
+    for f, _, _, r in _records(sf001):
+        if f == fid and good_by_python(r):
+            obj = json.loads(r)
+            expected[(obj.get("jk"), obj.get("provinsi"),
+                      None if obj.get("debitur") in (None, "") else int(obj["debitur"]))] += 1
+    table = run_refresh_current(spark, sf001, "2026-12-31", warehouse=work)
+    got = Counter(tuple(r) for r in table.select("jk", "provinsi", "debitur").collect())
+    assert got == expected
