@@ -44,7 +44,7 @@ def category_variants_plan(facts: Facts, columns=VARIANT_COLUMNS) -> DataFrame:
         _stacked_values(facts.current, columns))
     counts = (long.where(F.col("nama").isNotNull())
               .groupBy("type", "nama").agg(F.count(F.lit(1)).alias("rows"))
-              .withColumn("folded", F.lower(F.regexp_replace("nama", r"^\s+|\s+$", ""))))
+              .withColumn("folded", F.lower(F.regexp_replace("nama", r"(?U)^\s+|\s+$", ""))))
     # Raw values per folded form, counted with a window over the small
     # per-value frame, so the fact scans are not split into two branches.
     per_form = Window.partitionBy("type", "folded")
