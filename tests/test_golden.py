@@ -150,10 +150,10 @@ def test_partial_collisions_golden(facts):
 
 def test_category_variants_fold_unicode_space_and_case(spark):
     from pantau.plans.quality import category_variants_plan
-    values = ["Bali", " bali ", "BALI\t", "Jawa", "Ñandú", "ñANDÚ"]
+    values = ["Bali", "\u00a0bali ", "BALI\t", "Jawa", "Ñandú", "ñANDÚ"]
     rows = [{"jk": v} for v in values] + [{"jk": "Bali"}]
     got = sorted(tuple(r) for r in category_variants_plan(
         Facts(fact_frame(spark, rows), fact_frame(spark, []))).collect())
     assert got == [("jk", "bali", "BALI\t", 1), ("jk", "bali", "Bali", 2),
-                   ("jk", "bali", " bali ", 1), ("jk", "ñandú", "Ñandú", 1),
+                   ("jk", "bali", "\u00a0bali ", 1), ("jk", "ñandú", "Ñandú", 1),
                    ("jk", "ñandú", "ñANDÚ", 1)]
