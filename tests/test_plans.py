@@ -44,3 +44,26 @@ def test_reports_stay_in_the_jvm(spark, sf001):
 
 def test_coordinates_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan_text(dashboard.province_map(spark, sf001))
+
+
+def test_no_report_pairs_rows_or_calls_python(spark, sf001, monkeypatch):
+    from pantau.functions.scalar import AS_OF_ENV
+    from pantau.jobs.dashboard import headline_update
+    from pantau.plans import feed, quality
+    from pantau.plans.dashboard import lifetime_totals_plan
+    from pantau.sources.tables import scan_table
+    monkeypatch.setenv(AS_OF_ENV, "2026-12-31")
+    reports = [charts.chart_breakdowns, charts.chart_backfill_all_years, charts.share_by_regency,
+               dashboard.period_totals, dashboard.lender_portfolio, dashboard.monthly_trend,
+               quality.category_variants, quality.partial_collisions,
+               quality.chart_unmatched_categories, quality.overlap_months,
+               feed.conform_feed_records, feed.validate_feed, feed.feed_fetch_choice]
+    facts = load_facts(spark, sf001)
+    frames = [r(spark, sf001) for r in reports] + [headline_update(
+        scan_table(spark, sf001, "dashboard_totals"), lifetime_totals_plan(facts),
+        scan_table(spark, sf001, "outstanding_balances"), "all", "2026-12-31")]
+    for df in frames:
+        plan = plan_text(df)
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                    "ArrowEvalPython"):
+            assert bad not in plan, bad
