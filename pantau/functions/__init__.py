@@ -7,10 +7,11 @@ from pantau.functions.scalar import (
     percent_share,
     reads_exactly,
     run_date_parts,
+    stamp_modified,
     year_label,
 )
 
 __all__ = [
     "as_of_timestamp", "blank_to_null", "parse_year", "percent_share", "reads_exactly",
-    "run_date_parts", "year_label",
+    "run_date_parts", "stamp_modified", "year_label",
 ]

@@ -55,9 +55,7 @@ def combine_sources(sources: Sequence[DataFrame], keys: Sequence[str],
     ]
     pooled = partials[0]
     for other in partials[1:]:
-        pooled = pooled.unionByName(other)
-    if dedupe_partials:
-        pooled = pooled.distinct()
+        pooled = union_distinct(pooled, other) if dedupe_partials else pooled.unionByName(other)
     again = {out: out for out in measures}
     combined = grouped_sums(pooled, keys, again) if keys else global_sums(pooled, again)
     return combined.select(
