@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantau.sources.feed import (conform_feed_records_plan, feed_fetch_choice_plan,
-                                 quarantine_plan, read_feed_plan, validate_feed_plan)
+from pantau.sources.feed import (conform_feed_records_plan, daily_disbursement_plan,
+                                 feed_fetch_choice_plan, quarantine_plan, read_feed_plan,
+                                 validate_feed_plan)
 from pantau.sources.tables import scan_table
 
 
@@ -37,3 +38,9 @@ def conform_feed_records(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_feed_records(spark: SparkSession, root: str) -> DataFrame:
     """All landed lines that cannot become fact rows, with a reason."""
     return quarantine_plan(scan_table(spark, root, "feed_records", balanced=True))
+
+
+def daily_disbursement(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of each run date's usable feed snapshot and the change since the
+    previous run date: the daily disbursement view."""
+    return daily_disbursement_plan(*_feed(spark, root))

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from pantau.functions.scalar import blank_to_null, reads_exactly, run_date_parts
 from pantau.operators.join import broadcast_if_small
-from pantau.schemas import FACT_COLUMNS, FACT_SCHEMA, FACT_TYPES
+from pantau.schemas import FACT_COLUMNS, FACT_SCHEMA, FACT_TYPES, MONEY_SUM
 
 CORRUPT = "corrupt_record"
 POSITION = ["fetch_id", "page_no", "line_no"]
@@ -179,3 +179,32 @@ def quarantine_plan(records: DataFrame) -> DataFrame:
     """Every landed line that cannot become a fact row, with a reason."""
     judged = judge_lines(records.select(*POSITION, "record"))
     return judged.where(~F.col("good")).select(*POSITION, "record", "reason")
+
+
+def daily_disbursement_plan(fetches: DataFrame, records: DataFrame) -> DataFrame:
+    """Per requested year and run date, the totals of the fetch an ingest would
+    use, and the change since the previous run date with a usable fetch.
+
+    Each fetch is a full snapshot of its year up to its run date, so the change
+    between consecutive usable snapshots is what was disbursed in between. Run
+    dates whose chosen fetch is not usable are left out. The window runs per
+    requested year over one row per run date.
+    """
+    good = judge_lines(records.select(*POSITION, "record")).where(F.col("good"))
+    typed = good.select("fetch_id", *typed_fact_columns())
+    sums = typed.groupBy("fetch_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("debitur").alias("debitur"),
+        F.sum("penyaluran").cast(MONEY_SUM).alias("penyaluran"))
+    chosen = (newest_fetch_per_request(fetches).where(F.col("attempt_rank") == 1)
+              .where(F.col("reply").isNull()))
+    usable = chosen.join(sums, "fetch_id", "inner")
+    by_year = Window.partitionBy("req_year").orderBy("cod")
+
+    def change(c):
+        previous = F.lag(c).over(by_year)
+        return F.when(previous.isNull(), F.col(c)).otherwise(F.col(c) - previous)
+
+    return usable.select(
+        "req_year", "cod", "fetch_id", "lines", "debitur", "penyaluran",
+        change("debitur").alias("debitur_change"),
+        change("penyaluran").cast(MONEY_SUM).alias("penyaluran_change"))

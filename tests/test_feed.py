@@ -177,3 +177,36 @@ def test_refresh_current_matches_python(spark, sf001, work):
     table = run_refresh_current(spark, sf001, "2026-12-31", warehouse=work)
     got = Counter(tuple(r) for r in table.select("jk", "provinsi", "debitur").collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_disbursement_matches_python(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    fetches = duckdb.connect().execute(
+        f"SELECT fetch_id, cod, req_year, requested_at, reply FROM '{root}/feed_fetches.parquet'"
+    ).fetchall()
+    sums = {}
+    for f, _, _, r in _records(root):
+        if good_by_python(r):
+            obj = json.loads(r)
+            n, d = sums.get(f, (0, 0))
+            deb = obj.get("debitur")
+            sums[f] = (n + 1, d + (0 if deb in (None, "") else int(deb)))
+    chosen = {}
+    for f, cod, year, at, reply in fetches:
+        if (cod, year) not in chosen or (at, f) > chosen[(cod, year)][:2]:
+            chosen[(cod, year)] = (at, f, reply)
+    expected = {}
+    for year in {y for _, y in chosen}:
+        previous = None
+        for cod in sorted(c for c, y in chosen if y == year):
+            _, f, reply = chosen[(cod, year)]
+            if reply is not None or f not in sums:
+                continue
+            n, d = sums[f]
+            expected[(year, cod)] = (f, n, d, d if previous is None else d - previous)
+            previous = d
+    got = {(r["req_year"], r["cod"]): (r["fetch_id"], r["lines"], r["debitur"],
+                                       r["debitur_change"])
+           for r in feed.daily_disbursement(spark, root).collect()}
+    assert got == expected
