@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest lookup, in rows, that is shipped to every executor. Beyond it the join
-# falls back to a shuffle join, which Spark's adaptive execution may still turn
-# into a broadcast when the measured size turns out small.
+# Largest lookup shipped to every executor, in rows and in bytes. Beyond either
+# the join falls back to a shuffle join, which Spark's adaptive execution may
+# still turn into a broadcast when the measured size turns out small.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 class DuplicateKeyError(ValueError):
@@ -29,10 +31,28 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
         raise DuplicateKeyError(f"{what}: key occurs more than once ({values})")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small enough."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def data_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of ``df`` from one aggregate: text and binary columns by
+    their byte length, every other column at 16 bytes (an upper bound for the
+    fixed-width types used here)."""
+    widths = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            widths.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            widths.append(F.lit(16))
+    row_bytes = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes.cast(T.LongType())).alias("b")
+                 ).first()
+    return int(row["n"]), int(row["b"] or 0)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring that it is small enough,
+    in rows and in bytes; otherwise leave the join strategy to Spark."""
+    rows, size = data_size(df)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame,

@@ -67,3 +67,15 @@ def test_no_report_pairs_rows_or_calls_python(spark, sf001, monkeypatch):
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                     "ArrowEvalPython"):
             assert bad not in plan, bad
+
+
+def test_broadcast_needs_a_measured_size_bound(spark):
+    from pantau.operators.join import broadcast_if_small, data_size
+    small = spark.createDataFrame([("ab", 1.0), (None, 2.0)], "name string, x double")
+    assert data_size(small) == (2, 2 + 16 + 16)
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+    assert hinted(broadcast_if_small(small))
+    assert not hinted(broadcast_if_small(small, max_bytes=10))
+    assert not hinted(broadcast_if_small(small, max_rows=1))
