@@ -54,7 +54,8 @@ def refresh_current(store: TableStore, fetches: DataFrame, records: DataFrame,
         if not has_rows and not allow_empty:
             raise FeedRejected(f"fetch {chosen['fetch_id']} holds no good line")
         bad = judged.where(~F.col("good")).select(*POSITION, "record", "reason")
-        store.append(QUARANTINE, bad)
+        # Tagged with the fetch, so a rerun for the same fetch adds nothing twice.
+        store.append(QUARANTINE, bad, tag=f"fetch-{chosen['fetch_id']}")
         return store.publish(CURRENT, good.select(*FACT_COLUMNS), partition_by=["tahun"])
     finally:
         judged.unpersist()

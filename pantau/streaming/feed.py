@@ -173,10 +173,22 @@ def _add(a, b):
 
 def totals_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Add one micro-batch to the per-(year, fetch, province) totals and
-    republish the totals of each year's newest fetch. Idempotent per batch."""
+    republish the totals of each year's newest fetch.
+
+    Idempotent per batch: a replayed batch whose sums are already merged skips
+    the merge but still republishes the newest-fetch totals, so a failure
+    between the two writes heals on the replay.
+    """
     tag = f"batch-{batch_id}"
-    if store.latest_tag(FETCH_TOTALS) == tag:
-        return
+    if store.latest_tag(FETCH_TOTALS) != tag:
+        _merge_batch_totals(store, batch, tag)
+    totals = store.read(FETCH_TOTALS)
+    newest = _newest_fetch_per_year(totals)
+    store.publish(CURRENT_TOTALS, totals.join(newest, ["req_year", "fetch_id"], "left_semi")
+                  .select("req_year", "provinsi", "lines", "debitur", "penyaluran"))
+
+
+def _merge_batch_totals(store: TableStore, batch: DataFrame, tag: str) -> None:
     keys = ["req_year", "fetch_id", "requested_at", "provinsi"]
     summed = batch.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("debitur").alias("debitur"),
@@ -194,11 +206,7 @@ def totals_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
             _add(F.col("debitur"), F.col("__n_debitur")).alias("debitur"),
             _add(F.col("penyaluran"), F.col("__n_penyaluran")).cast(MONEY_SUM)
             .alias("penyaluran"))
-    version = store.publish(FETCH_TOTALS, summed, tag=tag)
-    totals = store.read(FETCH_TOTALS, version)
-    newest = _newest_fetch_per_year(totals)
-    store.publish(CURRENT_TOTALS, totals.join(newest, ["req_year", "fetch_id"], "left_semi")
-                  .select("req_year", "provinsi", "lines", "debitur", "penyaluran"))
+    store.publish(FETCH_TOTALS, summed, tag=tag)
 
 
 def maintain_current_totals(lines: DataFrame, fetches: DataFrame, store: TableStore,

@@ -84,6 +84,8 @@ def test_every_good_line_is_stored_once(spark, work, n):
     assert current.count() == n
     assert current.agg(F.sum("debitur")).first()[0] == n * (n - 1) // 2
     assert store.read("feed_quarantine").count() == 2
+    refresh_current(store, fetches, records, CUT_OFF)
+    assert store.read("feed_quarantine").count() == 2
 
 
 def test_rerun_gives_the_same_table(spark, work):
@@ -94,6 +96,7 @@ def test_rerun_gives_the_same_table(spark, work):
     refresh_current(store, fetches, records, CUT_OFF)
     assert rows_of(store.read("disbursements_current")) == first
     assert sum(first.values()) == 51
+    assert store.read("feed_quarantine").count() == 0
 
 
 def test_text_is_kept_exactly(spark, work):

@@ -98,3 +98,18 @@ def test_snapshot_and_totals_follow_the_newest_fetch(spark, sf001, work, staged)
     assert Counter(map(tuple, got_totals.select("req_year", "provinsi", "lines", "debitur",
                                                 "penyaluran").collect())) == \
         Counter(map(tuple, totals.collect()))
+
+
+def test_replayed_totals_batch_heals_a_half_written_batch(spark, work):
+    from decimal import Decimal
+    store = TableStore(spark, work)
+    batch = spark.createDataFrame(
+        [(2026, 7, None, "Aceh", 3, Decimal("1.50")), (2026, 7, None, "Aceh", 2, None)],
+        "req_year int, fetch_id bigint, requested_at timestamp, provinsi string, "
+        "debitur bigint, penyaluran decimal(20,2)")
+    streaming.totals_batch(store, batch, 0)
+    streaming.totals_batch(store, batch, 0)
+    rows = [tuple(r) for r in store.read(streaming.CURRENT_TOTALS).collect()]
+    assert rows == [(2026, "Aceh", 2, 5, Decimal("1.50"))]
+    assert store.latest_version(streaming.FETCH_TOTALS) == 1
+    assert store.latest_version(streaming.CURRENT_TOTALS) == 2
