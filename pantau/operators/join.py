@@ -31,19 +31,21 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
         raise DuplicateKeyError(f"{what}: key occurs more than once ({values})")
 
 
-def data_size(df: DataFrame) -> tuple[int, int]:
-    """(rows, bytes) of ``df`` from one aggregate: text and binary columns by
-    their byte length, every other column at 16 bytes (an upper bound for the
-    fixed-width types used here)."""
+def _row_bytes(df: DataFrame) -> Column:
     widths = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             widths.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
         else:
             widths.append(F.lit(16))
-    row_bytes = sum(widths[1:], widths[0]) if widths else F.lit(0)
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes.cast(T.LongType())).alias("b")
-                 ).first()
+    return (sum(widths[1:], widths[0]) if widths else F.lit(0)).cast(T.LongType())
+
+
+def data_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of ``df`` from one aggregate: text and binary columns by
+    their byte length, every other column at 16 bytes (an upper bound for the
+    fixed-width types used here)."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
     return int(row["n"]), int(row["b"] or 0)
 
 
@@ -69,11 +71,17 @@ def attach_coordinates(groups: DataFrame, coordinate: DataFrame, key: str = "pro
                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Left-join latitude and longitude by exact name; unknown names get NULLs.
 
-    The lookup must be keyed by name (checked); a NULL key never matches.
+    The lookup must be keyed by name: one aggregate measures its rows, distinct
+    names and bytes, and a repeated name raises DuplicateKeyError. A NULL key
+    never matches.
     """
-    require_unique(coordinate, ["name"], "province_coordinates")
-    lookup = broadcast_if_small(
-        coordinate.select(F.col("name").alias("__name"), "latitude", "longitude"),
-        max_broadcast_rows)
+    lookup = coordinate.select(F.col("name").alias("__name"), "latitude", "longitude")
+    stats = lookup.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("__name").alias("d"),
+                       F.count_if(F.col("__name").isNull()).alias("z"),
+                       F.sum(_row_bytes(lookup)).alias("b")).first()
+    if stats["n"] != stats["d"] + min(stats["z"], 1):
+        require_unique(coordinate, ["name"], "province_coordinates")
+    small = stats["n"] <= max_broadcast_rows and (stats["b"] or 0) <= MAX_BROADCAST_BYTES
+    lookup = F.broadcast(lookup) if small else lookup
     return (groups.join(lookup, groups[key] == lookup["__name"], "left")
             .drop("__name"))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pantau.functions.scalar import ALL_YEARS
 from pantau.operators.aggregate import FACT_MEASURES, combine_sources, global_sums
 from pantau.operators.filters import filter_current_year, filter_year
-from pantau.operators.join import attach_coordinates, require_unique
+from pantau.operators.join import attach_coordinates
 from pantau.schemas import MONEY_SUM
 from pantau.sources.tables import Facts, load_facts, scan_table
 
@@ -119,7 +119,6 @@ def province_map_from_partials(partials: DataFrame, coordinate: DataFrame,
     from both tables count once.
     """
     keys = (["tahun"] if by_year else []) + ["provinsi"]
-    require_unique(coordinate, ["name"], "province_coordinates")
     per_source = partials.groupBy("__src", *keys).agg(
         F.sum("debitur").alias("debitur"), F.sum("penyaluran").alias("penyaluran"))
     located = attach_coordinates(per_source, coordinate).drop("__src").distinct()
