@@ -3,8 +3,9 @@
 Lines are read with the file source (new Parquet files under a landing folder,
 in any order) and judged with the same rules as the batch ingest. Progress lives
 in checkpoints under a work folder, so a stopped query resumes where it left
-off: the file source never hands a committed file out twice and the sinks
-commit each micro-batch exactly once.
+off: the file source never hands a committed file out twice, and every write
+of a micro-batch carries the batch's tag, so a replayed batch is not written
+twice.
 
 Repeated deliveries of one position (fetch_id, page_no, line_no) are dropped
 with state bounded by a watermark on ``received_at``; ``late_tolerance`` is how
@@ -12,7 +13,8 @@ far behind the newest arrival a line may land and still be kept. It defaults
 to 30 days, far beyond the hours by which feed lines are late.
 
 * ``land_feed``: good lines of fetches without an error reply become typed fact
-  rows in a Parquet file sink; bad lines go to a quarantine file sink.
+  rows in ``feed_facts``; bad lines go to ``feed_quarantine``. One query parses
+  each line once and writes both tables per micro-batch with tagged appends.
 * ``maintain_current_snapshot``: per requested year, a table equal to the good
   lines of the newest usable fetch (latest request, ties by fetch_id). A year's
   rows are replaced whole when a newer fetch lands; an older fetch never
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import contextlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +42,8 @@ from pantau.sources.tables import scan_table
 
 DEFAULT_LATE_TOLERANCE = "30 days"
 LANDED = "feed_landed"
+LANDED_FACTS = "feed_facts"
+QUARANTINE = "feed_quarantine"
 LANDED_FETCHES = "feed_landed_fetches"
 # Landed lines are appended once per micro-batch; every this many batches the
 # append chain is folded into one version so reads stay cheap.
@@ -50,6 +55,10 @@ CURRENT_TOTALS = "current_totals"
 # Landed fact rows: the line's position and arrival time, then the 16 columns.
 LANDED_FACTS_SCHEMA = T.StructType(
     [f for f in FEED_RECORDS_SCHEMA.fields if f.name != "record"] + list(FACT_SCHEMA.fields))
+# Quarantined lines: position, arrival time, the line as landed and the reason.
+QUARANTINE_SCHEMA = T.StructType(
+    list(FEED_RECORDS_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
+LANDING_SCHEMAS = {LANDED_FACTS: LANDED_FACTS_SCHEMA, QUARANTINE: QUARANTINE_SCHEMA}
 
 
 def feed_line_stream(spark: SparkSession, landing: str, file_pattern: str | None = None,
@@ -78,22 +87,40 @@ def _typed(judged: DataFrame, *extra: str) -> DataFrame:
                                               *typed_fact_columns())
 
 
-def land_feed(lines: DataFrame, fetches: DataFrame, output: str, quarantine: str,
-              checkpoints: str, late_tolerance: str = DEFAULT_LATE_TOLERANCE,
-              available_now: bool = True):
-    """Start the landing queries; returns (facts query, quarantine query)."""
-    judged = _judged_once(lines, late_tolerance)
-    usable = judged.join(_usable_lookup(fetches).select("fetch_id"), "fetch_id", "left_semi")
-    facts = _typed(usable).select(*POSITION, "received_at", *FACT_COLUMNS)
-    bad = judged.where(~F.col("good")).select(*POSITION, "received_at", "record", "reason")
+def landing_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Write one micro-batch of judged lines: typed good lines of fetches without
+    an error reply to ``feed_facts``, bad lines to ``feed_quarantine``.
+
+    Both appends carry the batch's tag, so a replayed batch adds nothing twice.
+    The batch is cached for its two writes, so each line is parsed once.
+    """
+    tag = f"batch-{batch_id}"
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        facts = (batch.where(F.col("good") & F.col("__usable"))
+                 .select(*POSITION, "received_at", *typed_fact_columns()))
+        bad = batch.where(~F.col("good")).select(*POSITION, "received_at", "record", "reason")
+        store.append(LANDED_FACTS, facts, tag=tag)
+        store.append(QUARANTINE, bad, tag=tag)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            store.compact(LANDED_FACTS)
+            store.compact(QUARANTINE)
+    finally:
+        batch.unpersist()
 
-    def start(df: DataFrame, path: str, label: str):
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{checkpoints}/{label}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start(path)
 
-    return start(facts, output, "facts"), start(bad, quarantine, "quarantine")
+def land_feed(lines: DataFrame, fetches: DataFrame, store: TableStore, checkpoint: str,
+              late_tolerance: str = DEFAULT_LATE_TOLERANCE, available_now: bool = True):
+    """Start the landing query; facts and quarantine go to ``store``."""
+    judged = _judged_once(lines, late_tolerance)
+    usable = _usable_lookup(fetches).select("fetch_id", F.lit(True).alias("__usable"))
+    marked = (judged.join(usable, "fetch_id", "left")
+              .withColumn("__usable", F.coalesce(F.col("__usable"), F.lit(False))))
+    writer = (marked.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: landing_batch(store, df, batch_id)))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def _newest_fetch_per_year(candidates: DataFrame) -> DataFrame:
@@ -252,13 +279,11 @@ def run_stream_feed_landing(spark: SparkSession, root: str, work: str | None = N
                             ) -> DataFrame:
     """Land every line available under ``root`` and return the landed facts."""
     work = work or new_work_folder(spark, "pantau-landing")
+    store = TableStore(spark, f"{work}/tables", schemas=LANDING_SCHEMAS)
     lines, fetches = _feed_inputs(spark, root)
     with state_partitions(spark):
-        queries = land_feed(lines, fetches, f"{work}/facts", f"{work}/quarantine",
-                            f"{work}/_checkpoints")
-        for q in queries:
-            q.awaitTermination()
-    return spark.read.schema(LANDED_FACTS_SCHEMA).parquet(f"{work}/facts")
+        land_feed(lines, fetches, store, f"{work}/_checkpoint").awaitTermination()
+    return store.read(LANDED_FACTS)
 
 
 def run_stream_current_snapshot(spark: SparkSession, root: str, work: str | None = None

@@ -59,19 +59,39 @@ def _expected_snapshot(spark, root):
 def test_landing_is_exactly_once_across_restarts(spark, sf001, work, staged):
     paths, landing = staged
     fetches = scan_table(spark, sf001, "feed_fetches")
+    store = TableStore(spark, f"{work}/tables", schemas=streaming.LANDING_SCHEMAS)
     for upto in (2, 4, 4):
         _stage(paths, landing, upto)
         lines = streaming.feed_line_stream(spark, landing, max_files_per_trigger=1)
-        for q in streaming.land_feed(lines, fetches, f"{work}/facts", f"{work}/bad",
-                                     f"{work}/ck"):
-            q.awaitTermination()
-    landed = spark.read.schema(streaming.LANDED_FACTS_SCHEMA).parquet(f"{work}/facts")
+        streaming.land_feed(lines, fetches, store, f"{work}/ck").awaitTermination()
+    landed = store.read(streaming.LANDED_FACTS)
     _, usable = _expected_snapshot(spark, sf001)
     cols = ["fetch_id", "page_no", "line_no", "debitur", "penyaluran", "provinsi", "kabkota"]
     assert Counter(map(tuple, landed.select(*cols).collect())) == \
         Counter(map(tuple, usable.select(*cols).collect()))
-    bad = spark.read.parquet(f"{work}/bad")
-    assert bad.count() == feed.quarantine_feed_records(spark, sf001).count()
+    bad = store.read(streaming.QUARANTINE)
+    expected_bad = feed.quarantine_feed_records(spark, sf001)
+    assert Counter(map(tuple, bad.select("fetch_id", "page_no", "line_no", "reason").collect())) \
+        == Counter(map(tuple, expected_bad.select("fetch_id", "page_no", "line_no", "reason")
+                       .collect()))
+
+
+def test_replayed_landing_batch_writes_nothing_twice(spark, work):
+    from decimal import Decimal
+    from pantau.sources.feed import judge_lines
+    from pantau.schemas import FEED_RECORDS_SCHEMA
+    import datetime as dt
+    t = dt.datetime(2026, 12, 31)
+    # Made-up landed lines: one good, one truncated.
+    lines = spark.createDataFrame([(1, 0, 0, t, '{"debitur":"2","penyaluran":"1.00"}'),
+                                   (1, 0, 1, t, '{"bulan":')], FEED_RECORDS_SCHEMA)
+    batch = judge_lines(lines).withColumn("__usable", F.lit(True))
+    store = TableStore(spark, work, schemas=streaming.LANDING_SCHEMAS)
+    streaming.landing_batch(store, batch, 0)
+    streaming.landing_batch(store, batch, 0)
+    facts = store.read(streaming.LANDED_FACTS).collect()
+    assert [(r["debitur"], r["penyaluran"]) for r in facts] == [(2, Decimal("1.00"))]
+    assert store.read(streaming.QUARANTINE).count() == 1
 
 
 def test_snapshot_and_totals_follow_the_newest_fetch(spark, sf001, work, staged):
