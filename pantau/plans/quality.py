@@ -82,13 +82,20 @@ def fact_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_totals_by_source(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, borrowers, amount and distinct months per table and year."""
+    """Rows, borrowers, amount and distinct months per table and year.
+
+    Summed per (year, month) first and rolled up, so the month count is a plain
+    count of non-null months rather than a distinct aggregate.
+    """
     frames = []
     for src, df in load_facts(spark, root).sources():
-        frames.append(df.groupBy("tahun").agg(
+        monthly = df.groupBy("tahun", "bulan").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("debitur").alias("debitur"),
+            F.sum("penyaluran").alias("penyaluran"))
+        frames.append(monthly.groupBy("tahun").agg(
+            F.sum("rows").alias("rows"), F.sum("debitur").alias("debitur"),
             F.sum("penyaluran").cast(MONEY_SUM).alias("penyaluran"),
-            F.count_distinct("bulan").alias("months"),
+            F.count("bulan").alias("months"),
         ).select(F.lit(src).alias("src"), "tahun", "rows", "debitur", "penyaluran", "months"))
     return frames[0].unionByName(frames[1])
 
