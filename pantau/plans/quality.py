@@ -203,9 +203,11 @@ def chart_unmatched_categories_plan(facts: Facts, chart: DataFrame, year=ALL_YEA
     """Categories computed but not stored ('new') or stored but not computed
     ('stale') for one year value; NULL matches NULL."""
     label = year_label(year)
-    frames = [filter_year(df, year) for df in facts.frames()]
-    computed = (_stacked_values(frames[0], dimensions)
-                .unionByName(_stacked_values(frames[1], dimensions)).distinct())
+    # Distinct combinations first (combined map-side), so the explode into
+    # (type, value) pairs sees one row per combination, not per fact row.
+    combos = [filter_year(df, year).select(*dimensions) for df in facts.frames()]
+    distinct = combos[0].unionByName(combos[1]).distinct()
+    computed = _stacked_values(distinct, dimensions).distinct()
     stored = (chart.where(F.col("type").isin(*dimensions) & (F.col("tahun") == F.lit(label)))
               .select("type", "nama").distinct())
     c = computed.select(F.col("type").alias("c_type"), F.col("nama").alias("c_nama"))
