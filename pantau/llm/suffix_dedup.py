@@ -18,12 +18,12 @@ Exact copies of a text are set aside first, so a large group of them costs one t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantau.llm.common import read_table
@@ -134,7 +134,8 @@ def send_runs(chunk: int, ids: np.ndarray, texts: list[bytes], marks: dict[int,
               buckets: int) -> pd.DataFrame:
     """Front-coded sorted runs, one per bucket, of the suffixes at repeated anchors.
 
-    A suffix holds the 50 bytes from the anchor on, then the 34 before it backwards.
+    A suffix holds the 50 bytes from the anchor on, then the 34 before it backwards;
+    bytes outside the strings that the anchor represents are zero.
     """
     anchors = find_anchors(texts)
     keys = hash_keys(anchors.hashes, buckets)
@@ -156,19 +157,21 @@ def send_runs(chunk: int, ids: np.ndarray, texts: list[bytes], marks: dict[int,
     for start, end in zip(edges.tolist(), [*edges[1:].tolist(), len(bucket)]):
         part = chosen[start:end]
         at = starts[anchors.text[part]] + anchors.at[part]
+        back = np.stack((anchors.at[part] - anchors.first[part],
+                         anchors.at[part] - anchors.last[part]))
         suffixes = np.ascontiguousarray(data[at[:, None] + places])
+        suffixes[:, :LENGTH][np.arange(LENGTH) >= LENGTH - back[1][:, None]] = 0
+        suffixes[:, LENGTH:][np.arange(SLIDE) >= back[0][:, None]] = 0
         order = np.argsort(suffixes.view(f"S{WIDTH}").ravel())
-        part, suffixes = part[order], suffixes[order]
+        part, suffixes, back = part[order], suffixes[order], back[:, order]
         known = np.zeros(len(part), np.uint8)
         differ = suffixes[1:] != suffixes[:-1]
         known[1:] = np.where(differ.any(axis=1), differ.argmax(axis=1), WIDTH)
         fresh = np.arange(WIDTH) >= known[:, None]
-        back = np.stack((anchors.at[part] - anchors.first[part],
-                         anchors.at[part] - anchors.last[part])).astype(np.uint8)
         rows.append((int(bucket[start]), chunk, known.tobytes(), suffixes[fresh].tobytes(),
                      ids[anchors.text[part]].astype("<i8").tobytes(),
                      np.stack((anchors.text[part], anchors.at[part])).astype("<i4").tobytes(),
-                     back.tobytes()))
+                     back.astype(np.uint8).tobytes()))
     return pd.DataFrame(rows, columns=["bucket", "chunk", "known", "fresh", "ids", "places",
                                        "back"])
 
@@ -320,12 +323,13 @@ def cut_texts(texts: list[bytes], spans: list[bytes]) -> tuple[list[bytes], list
     return kept, removed
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
     """Texts of ``docs`` (``doc_id``, ``text``) without passages seen under a smaller id.
 
     Returns ``doc_id``, ``digest`` (MD5 of the text, which tells rows with one id apart),
-    ``n_bytes``, ``n_spans`` (maximal removed runs) and ``kept``, the remaining
-    bytes; a NULL text is read as empty. A NULL id counts as the largest of all. Rows
+    ``n_bytes``, ``n_spans`` (maximal removed runs) and, for each of ``measures``, its
+    value for the remaining bytes; texts are not moved again for measures such as a
+    length. A NULL text is read as empty. A NULL id counts as the largest of all. Rows
     with equal ids never remove anything from each other.
     """
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -362,28 +366,28 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = suffixes.groupBy("bucket").applyInPandas(find_repeats, "chunk long, spans binary")
     cleaned = (texts.groupBy("chunk").cogroup(spans.groupBy("chunk"))
                .applyInPandas(cut, "id long, data binary, kept binary, n_spans long")
-               .select("id", F.md5("data").alias("digest"), "kept", "n_spans"))
-    return _with_copies(rows, cleaned)
-
+               .select("id", F.md5("data").alias("digest"), "n_spans",
+                       *[measure(F.col("kept")).alias(name) for name, measure in measures.items()]))
 
-def _with_copies(rows: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Every row of the input: cleaned, an exact copy that goes whole, or too short to change."""
-    short = F.when(F.length("data") < LENGTH, F.col("data"))
+    # Other rows are too short to change, or exact copies, of which nothing stays.
+    short = F.length("data") < LENGTH
+    rest = F.when(short, F.col("data")).otherwise(F.lit("").cast("binary"))
     each = rows.select("doc_id", "id", F.md5("data").alias("digest"),
-                       F.length("data").cast("long").alias("n_bytes"), short.alias("short"))
-    gone = F.lit("").cast("binary")
+                       F.length("data").cast("long").alias("n_bytes"),
+                       F.when(short, 0).otherwise(1).cast("long").alias("rest_n_spans"),
+                       *[measure(rest).alias(f"rest_{name}") for name, measure in measures.items()])
     return each.join(cleaned, ["id", "digest"], "left").select(
         "doc_id", "digest", "n_bytes",
-        F.coalesce("n_spans", F.when(F.col("n_bytes") < LENGTH, 0).otherwise(1)).cast("long")
-        .alias("n_spans"), F.coalesce("kept", "short", gone).alias("kept"))
+        *[F.when(F.col("n_spans").isNull(), F.col(f"rest_{name}")).otherwise(F.col(name))
+          .alias(name) for name in ("n_spans", *measures)])
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Bytes, removed bytes and runs, and the digest of what is left, for every document."""
-    cleaned = remove_repeats(read_table(spark, root, "documents"))
-    return cleaned.select(
-        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"))
+    cleaned = remove_repeats(read_table(spark, root, "documents"),
+                             n_kept=F.length, kept_sha256=lambda kept: F.sha2(kept, 256))
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.col("n_kept"))
+                          .alias("n_removed"), "n_spans", "kept_sha256")
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -391,7 +395,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Characters cut in half are dropped with their passage; texts left empty stay.
     """
-    cleaned = remove_repeats(docs).select(
+    cleaned = remove_repeats(docs, kept=lambda kept: kept).select(
         F.col("doc_id").alias("clean_id"), "digest",
         F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
         .alias("clean")).dropDuplicates(["clean_id", "digest"])
