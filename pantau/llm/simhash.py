@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantau.llm.common import read_table
@@ -157,11 +157,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS,
     The document with the smallest id stays; of rows that repeat its id and
     fingerprint, one stays.
     """
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("fp") == F.col("keeper"))
     keep = (near_duplicate_groups(docs, shingle, distance)
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id"))
-                   & (F.col("fp") == F.col("keeper")))
-            .select(F.col("doc_id").alias("kept_id"), F.col("fp").alias("kept_fp"))
-            .groupBy("kept_id", "kept_fp").agg(F.count("*").alias("copies")).checkpoint())
+            .groupBy(F.col("doc_id").alias("kept_id"), F.col("fp").alias("kept_fp"))
+            .agg(F.bool_or(stays).alias("stays"), F.count("*").alias("n"))
+            .withColumn("copies", F.sum("n").over(Window.partitionBy("kept_id")))
+            .where("stays").checkpoint())
     single = docs.join(keep.where("copies = 1"), docs["doc_id"].eqNullSafe(F.col("kept_id")),
                        "left_semi")
     repeated = keep.where("copies > 1")
