@@ -20,7 +20,7 @@ from pantau.jobs.charts import refresh_charts
 from pantau.jobs.common import store_over
 from pantau.jobs.dashboard import refresh_dashboard
 from pantau.jobs.ingest import refresh_current
-from pantau.sinks.store import TableStore
+from pantau.sinks.store import CommitConflict, TableStore
 
 FLAGS = "job_flags"
 IDLE, BUSY = "0", "1"
@@ -45,16 +45,32 @@ def dispatch_job(store: TableStore, job: str, jobs: Mapping[str, Callable[[], ob
     Returns the flag table after the dispatch with a ``ran`` column, true on the
     rows of ``job`` when it ran. Unknown job names run nothing.
     """
-    base = store.latest_version(FLAGS)
-    flags = store.read(FLAGS, base)
-    idle = flags.where((F.col("type") == F.lit(job)) & (F.col("status") == F.lit(IDLE)))
-    if job not in jobs or idle.limit(1).count() == 0:
+    flags = store.read(FLAGS)
+    if job not in jobs or not _change_status(store, job, BUSY, only_from=IDLE):
         return flags.withColumn("ran", F.lit(False))
-    busy_version = store.publish(FLAGS, _set_status(flags, job, BUSY), expected_version=base)
     jobs[job]()
-    after = store.read(FLAGS, busy_version)
-    done = store.publish(FLAGS, _set_status(after, job, IDLE), expected_version=busy_version)
-    return store.read(FLAGS, done).withColumn("ran", F.col("type") == F.lit(job))
+    _change_status(store, job, IDLE)
+    return store.read(FLAGS).withColumn("ran", F.col("type") == F.lit(job))
+
+
+def _change_status(store: TableStore, job: str, status: str, only_from: str | None = None
+                   ) -> bool:
+    """Set the flag of ``job`` in the newest flag table, leaving all others as they are.
+
+    Starts again when another job changed its flag meanwhile. With ``only_from``
+    nothing changes, and the result is false, unless some row has that status.
+    """
+    while True:
+        base = store.latest_version(FLAGS)
+        flags = store.read(FLAGS, base)
+        if only_from is not None and flags.where(
+                (F.col("type") == F.lit(job)) & (F.col("status") == F.lit(only_from))).isEmpty():
+            return False
+        try:
+            store.publish(FLAGS, _set_status(flags, job, status), expected_version=base)
+            return True
+        except CommitConflict:
+            continue
 
 
 def reset_job_flags(store: TableStore) -> int:

@@ -64,11 +64,8 @@ def refresh_current(store: TableStore, fetches: DataFrame, records: DataFrame,
 def run_refresh_current(spark: SparkSession, root: str, as_of=None, allow_empty: bool = False,
                         warehouse: str | None = None) -> DataFrame:
     """Ingest over the tables under ``root``; returns the current-year table
-    after the job (the old one when the fetch is rejected)."""
+    after the job. A rejected fetch raises FeedRejected and leaves the table as it was."""
     store = store_over(spark, root, warehouse)
-    try:
-        refresh_current(store, store.read("feed_fetches"), store.read("feed_records"),
-                        as_of, allow_empty)
-    except FeedRejected:
-        pass
+    refresh_current(store, store.read("feed_fetches"), store.read("feed_records"),
+                    as_of, allow_empty)
     return store.read(CURRENT)

@@ -36,10 +36,10 @@ VERDICT_FAILED, VERDICT_EMPTY, VERDICT_OK = "failed", "empty", "ok"
 EMPTY_REPLY = "[]"
 
 
-def _is_object(record: Column, corrupt: Column) -> Column:
-    text = F.trim(record)
-    return (record.isNotNull() & corrupt.isNull()
-            & text.startswith("{") & text.endswith("}"))
+# White space that JSON allows around a value, and a number given to one of the fields.
+JSON_SPACE = " \t\n\r"
+FIELD_NUMBER = (r'(?<!\\)("(?:' + "|".join(FACT_COLUMNS) + r')"\s*:\s*)'
+                r'(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])')
 
 
 def parse_lines(records: DataFrame) -> DataFrame:
@@ -48,13 +48,19 @@ def parse_lines(records: DataFrame) -> DataFrame:
     For a line that is not a JSON object all 16 fields are NULL and
     ``corrupt_record`` holds the line; a NULL line is NULL everywhere.
     """
-    parsed = F.from_json(F.col("record"), FEED_TEXT_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    # Numbers are quoted first, so that they stay as written; the line is read as the
+    # only element of an array, so that text after the object is an error.
+    quoted = F.regexp_replace("record", FIELD_NUMBER, '$1"$2"')
+    schema = T.ArrayType(T.StructType([f for f in FEED_TEXT_SCHEMA.fields if f.name != CORRUPT]))
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), schema,
+                         {"allowSingleQuotes": "false"})
     # The parse sits in a one-element generator: filters on the parsed fields
     # cannot be pushed below it, so the optimizer never inlines (and repeats)
     # the JSON parse into each predicate. Each line is parsed exactly once.
-    with_json = records.select(*records.columns, F.explode(F.array(parsed)).alias("__j"))
-    is_object = _is_object(F.col("record"), F.col(f"__j.{CORRUPT}"))
+    with_json = records.select(*records.columns, F.explode(F.array(parsed)).alias("__a")
+                               ).withColumn("__j", F.get("__a", 0))
+    is_object = F.coalesce(F.trim("record", F.lit(JSON_SPACE)).startswith("{")
+                           & (F.size("__a") == 1) & F.col("__j").isNotNull(), F.lit(False))
     fields = [F.when(is_object, F.col(f"__j.{c}")).alias(c) for c in FACT_COLUMNS]
     corrupt = F.when(F.col("record").isNotNull() & ~is_object, F.col("record")).alias(CORRUPT)
     keep = [c for c in records.columns]

@@ -7,10 +7,9 @@ off: the file source never hands a committed file out twice, and every write
 of a micro-batch carries the batch's tag, so a replayed batch is not written
 twice.
 
-Repeated deliveries of one position (fetch_id, page_no, line_no) are dropped
-with state bounded by a watermark on ``received_at``; ``late_tolerance`` is how
-far behind the newest arrival a line may land and still be kept. It defaults
-to 30 days, far beyond the hours by which feed lines are late.
+Repeated deliveries of one position (fetch_id, page_no, line_no) are dropped within
+each micro-batch and against what has landed for the batch's fetches. However late
+a line arrives, it is kept.
 
 * ``land_feed``: good lines of fetches without an error reply become typed fact
   rows in ``feed_facts``; bad lines go to ``feed_quarantine``. One query parses
@@ -26,6 +25,7 @@ to 30 days, far beyond the hours by which feed lines are late.
 from __future__ import annotations
 
 import contextlib
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,19 +36,15 @@ from pyspark.sql.window import Window
 from pantau.operators.join import broadcast_if_small, null_safe_condition
 from pantau.schemas import FACT_COLUMNS, FACT_SCHEMA, FEED_RECORDS_SCHEMA, MONEY_SUM
 from pantau.session import new_work_folder
-from pantau.sinks.store import TableStore
+from pantau.sinks.store import TableStore, is_folder
 from pantau.sources.feed import POSITION, judge_lines, typed_fact_columns
-from pantau.sources.tables import scan_table
+from pantau.sources.tables import scan_table, table_path
 
-DEFAULT_LATE_TOLERANCE = "30 days"
-LANDED = "feed_landed"
 LANDED_FACTS = "feed_facts"
 QUARANTINE = "feed_quarantine"
-LANDED_FETCHES = "feed_landed_fetches"
-# Landed lines are appended once per micro-batch; every this many batches the
-# append chain is folded into one version so reads stay cheap.
-COMPACT_EVERY = 100
+TOTALLED = "fetch_positions"
 SNAPSHOT = "current_snapshot"
+SNAPSHOT_YEARS = "current_snapshot_years"
 FETCH_TOTALS = "fetch_province_totals"
 CURRENT_TOTALS = "current_totals"
 
@@ -72,9 +68,14 @@ def feed_line_stream(spark: SparkSession, landing: str, file_pattern: str | None
     return reader.parquet(landing)
 
 
-def _judged_once(lines: DataFrame, late_tolerance: str) -> DataFrame:
-    return judge_lines(lines.withWatermark("received_at", late_tolerance)
-                       .dropDuplicatesWithinWatermark(POSITION))
+def _not_landed(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
+    """One line per position of the batch that table ``name`` does not hold yet."""
+    lines = batch.dropDuplicates(POSITION)
+    if not store.has_table(name):
+        return lines
+    fetches = [r[0] for r in lines.select("fetch_id").distinct().collect()]
+    landed = store.read(name).where(F.col("fetch_id").isin(fetches)).select(*POSITION)
+    return lines.join(landed, POSITION, "left_anti").select(*batch.columns)
 
 
 def _usable_lookup(fetches: DataFrame) -> DataFrame:
@@ -100,19 +101,16 @@ def landing_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         facts = (batch.where(F.col("good") & F.col("__usable"))
                  .select(*POSITION, "received_at", *typed_fact_columns()))
         bad = batch.where(~F.col("good")).select(*POSITION, "received_at", "record", "reason")
-        store.append(LANDED_FACTS, facts, tag=tag)
-        store.append(QUARANTINE, bad, tag=tag)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            store.compact(LANDED_FACTS)
-            store.compact(QUARANTINE)
+        store.append(LANDED_FACTS, _not_landed(store, LANDED_FACTS, facts), tag=tag)
+        store.append(QUARANTINE, _not_landed(store, QUARANTINE, bad), tag=tag)
     finally:
         batch.unpersist()
 
 
 def land_feed(lines: DataFrame, fetches: DataFrame, store: TableStore, checkpoint: str,
-              late_tolerance: str = DEFAULT_LATE_TOLERANCE, available_now: bool = True):
+              available_now: bool = True):
     """Start the landing query; facts and quarantine go to ``store``."""
-    judged = _judged_once(lines, late_tolerance)
+    judged = judge_lines(lines)
     usable = _usable_lookup(fetches).select("fetch_id", F.lit(True).alias("__usable"))
     marked = (judged.join(usable, "fetch_id", "left")
               .withColumn("__usable", F.coalesce(F.col("__usable"), F.lit(False))))
@@ -133,33 +131,36 @@ def _newest_fetch_per_year(candidates: DataFrame) -> DataFrame:
 
 
 def snapshot_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Land one micro-batch of typed good lines and refresh the years it touched.
+    """Bring the snapshot of every year that a micro-batch of typed good lines touches
+    up to date.
 
-    Idempotent per ``batch_id``: a replayed batch is neither landed nor indexed
-    twice. The newest fetch per year comes from a small per-fetch index, and
-    only that fetch's lines are read back (a literal fetch_id filter that
-    reaches the Parquet scan); each year's snapshot is its own table, so a
-    batch rewrites only the years it touched.
+    A year's table is replaced when a newer fetch first appears, gains the batch's
+    lines while the fetch stays the same, and ignores older fetches, so no batch
+    rewrites what has landed. Writes carry the batch's tag: a replayed batch
+    changes nothing twice.
     """
     tag = f"batch-{batch_id}"
-    fetches = batch.select("req_year", "fetch_id", "requested_at").distinct()
-    store.append(LANDED, batch, tag=tag)
-    if store.latest_tag(LANDED_FETCHES) != tag:
-        index = fetches
-        if store.has_table(LANDED_FETCHES):
-            index = store.read(LANDED_FETCHES).unionByName(fetches).distinct()
-        store.publish(LANDED_FETCHES, index, tag=tag)
-    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        store.compact(LANDED)
-    touched = {r["req_year"] for r in fetches.select("req_year").distinct().collect()}
-    if not touched:
-        return
-    newest = (_newest_fetch_per_year(store.read(LANDED_FETCHES))
-              .where(F.col("req_year").isin(*touched)).collect())
-    landed = store.read(LANDED)
-    for row in newest:
-        lines = landed.where(F.col("fetch_id") == F.lit(row["fetch_id"]))
-        store.publish(_snapshot_table(row["req_year"]), lines)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for row in _newest_fetch_per_year(batch).collect():
+            name = _snapshot_table(row["req_year"])
+            if store.latest_tag(name) == tag if store.has_table(name) else False:
+                continue
+            lines = batch.where(F.col("fetch_id") == F.lit(row["fetch_id"]))
+            held = (store.read(name).select("requested_at", "fetch_id").limit(1).collect()
+                    if store.has_table(name) else [])
+            newest = lines.select("requested_at", "fetch_id").first()
+            if not held or tuple(newest) > tuple(held[0]):
+                store.publish(name, lines.dropDuplicates(POSITION), tag=tag)
+            elif newest == held[0]:
+                store.append(name, _not_landed(store, name, lines), tag=tag)
+        years = batch.select("req_year").distinct()
+        if store.has_table(SNAPSHOT_YEARS):
+            years = years.exceptAll(store.read(SNAPSHOT_YEARS).distinct())
+        if not years.isEmpty():
+            store.append(SNAPSHOT_YEARS, years)
+    finally:
+        batch.unpersist()
 
 
 def _snapshot_table(year) -> str:
@@ -168,23 +169,15 @@ def _snapshot_table(year) -> str:
 
 def read_current_snapshot(store: TableStore) -> DataFrame:
     """The snapshot of every requested year, as one frame."""
-    years = sorted({r["req_year"] for r in store.read(LANDED_FETCHES)
-                    .select("req_year").distinct().collect()}, key=str)
-    frames = [store.read(_snapshot_table(y)) for y in years
-              if store.has_table(_snapshot_table(y))]
-    if not frames:
-        return store.read(LANDED).limit(0)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    years = sorted({r["req_year"] for r in store.read(SNAPSHOT_YEARS).collect()}, key=str)
+    return reduce(DataFrame.unionByName, [store.read(_snapshot_table(y)) for y in years])
 
 
 def maintain_current_snapshot(lines: DataFrame, fetches: DataFrame, store: TableStore,
-                              checkpoint: str, late_tolerance: str = DEFAULT_LATE_TOLERANCE,
+                              checkpoint: str, 
                               available_now: bool = True):
     """Start the query that keeps ``current_snapshot`` in ``store`` up to date."""
-    judged = _judged_once(lines, late_tolerance)
+    judged = judge_lines(lines)
     typed = _typed(judged.join(_usable_lookup(fetches), "fetch_id", "inner"),
                    "req_year", "requested_at")
     writer = (typed.writeStream.outputMode("append")
@@ -207,8 +200,13 @@ def totals_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     between the two writes heals on the replay.
     """
     tag = f"batch-{batch_id}"
-    if store.latest_tag(FETCH_TOTALS) != tag:
-        _merge_batch_totals(store, batch, tag)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not store.has_table(FETCH_TOTALS) or store.latest_tag(FETCH_TOTALS) != tag:
+            _merge_batch_totals(store, _not_landed(store, TOTALLED, batch), tag)
+        store.append(TOTALLED, batch.select(*POSITION), tag=tag)
+    finally:
+        batch.unpersist()
     totals = store.read(FETCH_TOTALS)
     newest = _newest_fetch_per_year(totals)
     store.publish(CURRENT_TOTALS, totals.join(newest, ["req_year", "fetch_id"], "left_semi")
@@ -237,13 +235,13 @@ def _merge_batch_totals(store: TableStore, batch: DataFrame, tag: str) -> None:
 
 
 def maintain_current_totals(lines: DataFrame, fetches: DataFrame, store: TableStore,
-                            checkpoint: str, late_tolerance: str = DEFAULT_LATE_TOLERANCE,
+                            checkpoint: str, 
                             available_now: bool = True):
     """Start the query that keeps ``current_totals`` in ``store`` up to date."""
-    judged = _judged_once(lines, late_tolerance)
+    judged = judge_lines(lines)
     typed = _typed(judged.join(_usable_lookup(fetches), "fetch_id", "inner"),
                    "req_year", "requested_at")
-    writer = (typed.select("req_year", "fetch_id", "requested_at", "provinsi", "debitur",
+    writer = (typed.select("req_year", *POSITION, "requested_at", "provinsi", "debitur",
                            "penyaluran").writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: totals_batch(store, df, batch_id)))
@@ -271,8 +269,10 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
 
 
 def _feed_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return (feed_line_stream(spark, root, "feed_records.parquet"),
-            scan_table(spark, root, "feed_fetches"))
+    path = table_path(root, "feed_records")
+    lines = (feed_line_stream(spark, path) if is_folder(spark, path)
+             else feed_line_stream(spark, root, path.rsplit("/", 1)[-1]))
+    return lines, scan_table(spark, root, "feed_fetches")
 
 
 def run_stream_feed_landing(spark: SparkSession, root: str, work: str | None = None

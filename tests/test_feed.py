@@ -92,8 +92,9 @@ def test_validate_feed_counts(spark, data_dir, folder):
 
 def test_conformed_values_equal_python_values(spark, sf001):
     records = {(f, p, n): r for f, p, n, r in _records(sf001)}
-    for row in feed.conform_feed_records(spark, sf001).limit(300).collect():
-        obj = json.loads(records[(row["fetch_id"], row["page_no"], row["line_no"])])
+    for row in feed.conform_feed_records(spark, sf001).collect():
+        obj = json.loads(records[(row["fetch_id"], row["page_no"], row["line_no"])],
+                         parse_float=decimal.Decimal)
         for c in FACT_COLUMNS:
             value = obj.get(c)
             if c in ("bulan", "tahun", "debitur"):
@@ -210,3 +211,24 @@ def test_daily_disbursement_matches_python(spark, data_dir, folder):
                                        r["debitur_change"])
            for r in feed.daily_disbursement(spark, root).collect()}
     assert got == expected
+
+
+def test_odd_lines_are_read_as_json_says(spark):
+    from pantau.sources.feed import parse_lines
+    lines = [  # made up for the test
+        '{"bulan":7}{"bulan":8}', '{"bulan":7} xx}', "{'bulan':7}", '{"bulan":7},{"bulan":8}',
+        '\t{"penyaluran":1.50}\r', '{"penyaluran": 1E3 }', '{"penyaluran":123456789012345678.91}',
+        '{"sektor":"a \\"bulan\\":5, b","bulan":6}', '[1]', '{"bulan":7', '{}']
+    got = parse_lines(spark.createDataFrame([(r,) for r in lines], "record string")).collect()
+
+    def expected(line):
+        try:
+            value = json.loads(line, parse_float=str, parse_int=str)
+        except ValueError:
+            return None
+        return value if isinstance(value, dict) else None
+
+    for row in got:
+        value = expected(row["record"])
+        assert (row["corrupt_record"] is None) == (value is not None), row["record"]
+        assert {c: row[c] for c in FACT_COLUMNS if row[c] is not None} == (value or {})

@@ -218,3 +218,20 @@ def test_a_failed_job_leaves_its_flag_busy(spark, work):
         {"a": "1", "c": "0"}
     reset_job_flags(store)
     assert {r["status"] for r in store.read("job_flags").collect()} == {"0"}
+
+
+def test_two_jobs_that_overlap_both_end_idle(spark, work):
+    from pantau.jobs.flags import FLAGS, dispatch_job
+    store = TableStore(spark, work)
+    store.publish(FLAGS, spark.createDataFrame([("a", "0"), ("b", "0")],
+                                               "type string, status string"))
+    dispatch_job(store, "a", {"a": lambda: dispatch_job(store, "b", {"b": lambda: None})})
+    assert {tuple(r) for r in store.read(FLAGS).collect()} == {("a", "0"), ("b", "0")}
+
+
+def test_append_keeps_the_partitions_of_the_table(spark, work):
+    store = TableStore(spark, work, schemas={})
+    store.publish("t", spark.createDataFrame([(1, 2025)], "x int, tahun int"),
+                  partition_by=["tahun"])
+    store.append("t", spark.createDataFrame([(2, 2026)], "x int, tahun int"))
+    assert {(r["x"], r["tahun"]) for r in store.read("t").collect()} == {(1, 2025), (2, 2026)}

@@ -124,8 +124,9 @@ def test_replayed_totals_batch_heals_a_half_written_batch(spark, work):
     from decimal import Decimal
     store = TableStore(spark, work)
     batch = spark.createDataFrame(
-        [(2026, 7, None, "Aceh", 3, Decimal("1.50")), (2026, 7, None, "Aceh", 2, None)],
-        "req_year int, fetch_id bigint, requested_at timestamp, provinsi string, "
+        [(2026, 7, 1, 1, None, "Aceh", 3, Decimal("1.50")),
+         (2026, 7, 1, 2, None, "Aceh", 2, None)],
+        "req_year int, fetch_id bigint, page_no int, line_no int, requested_at timestamp, provinsi string, "
         "debitur bigint, penyaluran decimal(20,2)")
     streaming.totals_batch(store, batch, 0)
     streaming.totals_batch(store, batch, 0)
@@ -133,3 +134,30 @@ def test_replayed_totals_batch_heals_a_half_written_batch(spark, work):
     assert rows == [(2026, "Aceh", 2, 5, Decimal("1.50"))]
     assert store.latest_version(streaming.FETCH_TOTALS) == 1
     assert store.latest_version(streaming.CURRENT_TOTALS) == 2
+
+
+def test_very_late_and_repeated_lines_from_a_folder_are_landed_once(spark, work):
+    import datetime as dt
+    day = dt.datetime(2026, 12, 1)
+    schema = "fetch_id bigint, page_no int, line_no int, received_at timestamp, record string"
+    table = f"{work}/in/feed_records.parquet"
+    fetches = "fetch_id bigint, cod date, req_year int, requested_at timestamp, reply string, endpoint string"
+    spark.createDataFrame([(1, day.date(), 2026, day, None, "x")], fetches).write.parquet(
+        f"{work}/in/feed_fetches.parquet")
+
+    def land(days_back: int, *lines: int) -> None:
+        at = day - dt.timedelta(days=days_back)
+        spark.createDataFrame([(1, 1, n, at, f'{{"bulan":7,"provinsi":"Aceh","debitur":{n}}}')
+                               for n in lines], schema).write.mode("append").parquet(table)
+
+    runs = {"facts": streaming.run_stream_feed_landing,
+            "snapshot": streaming.run_stream_current_snapshot,
+            "totals": streaming.run_stream_current_totals}
+    land(0, 1, 2)
+    for name, run in runs.items():
+        run(spark, f"{work}/in", f"{work}/{name}")
+    land(90, 2, 3)
+    got = {name: run(spark, f"{work}/in", f"{work}/{name}") for name, run in runs.items()}
+    assert sorted(r["line_no"] for r in got["facts"].collect()) == [1, 2, 3]
+    assert sorted(r["line_no"] for r in got["snapshot"].collect()) == [1, 2, 3]
+    assert [(r["lines"], r["debitur"]) for r in got["totals"].collect()] == [(3, 6)]
