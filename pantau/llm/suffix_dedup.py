@@ -323,18 +323,20 @@ def cut_texts(texts: list[bytes], spans: list[bytes]) -> tuple[list[bytes], list
     return kept, removed
 
 
-def remove_repeats(docs: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
+def remove_repeats(docs: DataFrame, carried: Column | None = None,
+                   **measures: Callable[[Column], Column]) -> DataFrame:
     """Texts of ``docs`` (``doc_id``, ``text``) without passages seen under a smaller id.
 
     Returns ``doc_id``, ``digest`` (MD5 of the text, which tells rows with one id apart),
     ``n_bytes``, ``n_spans`` (maximal removed runs) and, for each of ``measures``, its
     value for the remaining bytes; texts are not moved again for measures such as a
-    length. A NULL text is read as empty. A NULL id counts as the largest of all. Rows
+    length. ``carried``, a value of each row, is returned under that name. A NULL text is read as empty. A NULL id counts as the largest of all. Rows
     with equal ids never remove anything from each other.
     """
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"),
-                       data.alias("data"))
+                       data.alias("data"),
+                       (F.lit(None) if carried is None else carried).alias("carried"))
     total = rows.agg(F.coalesce(F.sum(F.length("data").cast("long")), F.lit(0))).first()[0]
     chunks = int(total // CHUNK_BYTES) + 1
     texts = (rows.where(F.length("data") >= LENGTH).groupBy("data").agg(F.min("id").alias("id"))
@@ -372,12 +374,12 @@ def remove_repeats(docs: DataFrame, **measures: Callable[[Column], Column]) -> D
     # Other rows are too short to change, or exact copies, of which nothing stays.
     short = F.length("data") < LENGTH
     rest = F.when(short, F.col("data")).otherwise(F.lit("").cast("binary"))
-    each = rows.select("doc_id", "id", F.md5("data").alias("digest"),
+    each = rows.select("doc_id", "id", "carried", F.md5("data").alias("digest"),
                        F.length("data").cast("long").alias("n_bytes"),
                        F.when(short, 0).otherwise(1).cast("long").alias("rest_n_spans"),
                        *[measure(rest).alias(f"rest_{name}") for name, measure in measures.items()])
     return each.join(cleaned, ["id", "digest"], "left").select(
-        "doc_id", "digest", "n_bytes",
+        "doc_id", "digest", "n_bytes", *["carried"] * (carried is not None),
         *[F.when(F.col("n_spans").isNull(), F.col(f"rest_{name}")).otherwise(F.col(name))
           .alias(name) for name in ("n_spans", *measures)])
 
@@ -395,12 +397,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Characters cut in half are dropped with their passage; texts left empty stay.
     """
-    cleaned = remove_repeats(docs, kept=lambda kept: kept).select(
-        F.col("doc_id").alias("clean_id"), "digest",
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-        .alias("clean")).dropDuplicates(["clean_id", "digest"])
-    text = F.md5(F.coalesce(docs["text"], F.lit("")).cast("binary"))
-    joined = docs.join(cleaned, docs["doc_id"].eqNullSafe(F.col("clean_id"))
-                       & (text == F.col("digest")))
-    return joined.select(*[F.when(docs["text"].isNotNull(), F.col("clean")).alias(c)
-                           if c == "text" else docs[c] for c in docs.columns])
+    rest = F.struct(F.col("text").isNull().alias("no_text"),
+                    F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    cleaned = remove_repeats(docs, carried=rest, kept=lambda kept: kept)
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    return cleaned.select(*[F.when(~F.col("carried.no_text"), text).alias(c) if c == "text"
+                            else F.col("carried.row")[c].alias(c) for c in docs.columns])
