@@ -14,15 +14,18 @@ so the work goes in four steps over chunks of whole texts:
    smallest id are cut out of the texts.
 
 Exact copies of a text are set aside first, so a large group of them costs one text.
+Texts and runs travel compressed.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,33 @@ CHUNK_BYTES = 8 << 20
 BLOCK = 1 << 20
 LAST_ID = (1 << 63) - 1
 MIX = 0x9E3779B97F4A7C15
+#: Columns of a front-coded run that are compressed.
+CODED = ["known", "fresh", "ids", "places"]
+
+
+def pack_all(values: pd.Series) -> pd.Series:
+    """Compressed byte strings; equal ones stay equal, and NULL stays NULL."""
+    compress = zstandard.ZstdCompressor().compress
+    return values.map(compress, na_action="ignore")
+
+
+def unpack_all(values: pd.Series) -> pd.Series:
+    """What ``pack_all`` was given."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    return values.map(decompress, na_action="ignore")
+
+
+def pack(data: Column) -> Column:
+    """``pack_all`` of a binary column."""
+    return F.pandas_udf(pack_all, "binary")(data)
+
+
+def unpack_text(data: Column) -> Column:
+    """Text of a packed column, without the characters of which a part is missing."""
+    def decode(values: pd.Series) -> pd.Series:
+        return unpack_all(values).map(lambda v: v.decode("utf-8", "ignore"), na_action="ignore")
+
+    return F.pandas_udf(decode, "string")(data)
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -330,8 +360,9 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None,
     Returns ``doc_id``, ``digest`` (MD5 of the text, which tells rows with one id apart),
     ``n_bytes``, ``n_spans`` (maximal removed runs) and, for each of ``measures``, its
     value for the remaining bytes; texts are not moved again for measures such as a
-    length. ``carried``, a value of each row, is returned under that name. A NULL text is read as empty. A NULL id counts as the largest of all. Rows
-    with equal ids never remove anything from each other.
+    length. ``carried``, a value of each row, is returned under that name. A NULL text is
+    read as empty. A NULL id counts as the largest of all. Rows with equal ids never remove
+    anything from each other.
     """
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"),
@@ -339,24 +370,30 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None,
                        (F.lit(None) if carried is None else carried).alias("carried"))
     total = rows.agg(F.coalesce(F.sum(F.length("data").cast("long")), F.lit(0))).first()[0]
     chunks = int(total // CHUNK_BYTES) + 1
-    texts = (rows.where(F.length("data") >= LENGTH).groupBy("data").agg(F.min("id").alias("id"))
+    texts = (rows.where(F.length("data") >= LENGTH).select("id", pack(F.col("data")).alias("data"))
+             .groupBy("data").agg(F.min("id").alias("id"))
              .select(F.pmod(F.xxhash64("data"), F.lit(chunks)).alias("chunk"), "id", "data"))
 
     def ordered(chunk: pd.DataFrame) -> tuple[np.ndarray, list[bytes]]:
-        pairs = sorted(zip(chunk["id"], chunk["data"]))
+        pairs = sorted(zip(chunk["id"], unpack_all(chunk["data"])))
         return np.array([i for i, _ in pairs], np.int64), [t for _, t in pairs]
 
     def hashes(chunk: pd.DataFrame) -> pd.DataFrame:
         return send_hashes(chunk["chunk"].iloc[0], ordered(chunk)[1], chunks)
 
     def runs(chunk: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
-        return send_runs(chunk["chunk"].iloc[0], *ordered(chunk),
+        sent = send_runs(chunk["chunk"].iloc[0], *ordered(chunk),
                          dict(zip(marks["bucket"], marks["marks"])), chunks)
+        return sent.assign(**{c: pack_all(sent[c]) for c in CODED})
+
+    def merge(bucket: pd.DataFrame) -> pd.DataFrame:
+        return find_repeats(bucket.assign(**{c: unpack_all(bucket[c]) for c in CODED}))
 
     def cut(chunk: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
         ids, whole = ordered(chunk)
         kept, removed = cut_texts(whole, list(spans["spans"]))
-        return pd.DataFrame({"id": ids, "data": whole, "kept": kept, "n_spans": removed})
+        digests = [hashlib.md5(text).hexdigest() for text in whole]
+        return pd.DataFrame({"id": ids, "digest": digests, "kept": kept, "n_spans": removed})
 
     sent = texts.groupBy("chunk").applyInPandas(
         hashes, "bucket long, chunk long, hashes binary, several binary")
@@ -365,10 +402,10 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None,
     suffixes = texts.groupBy("chunk").cogroup(marked.groupBy("chunk")).applyInPandas(
         runs, "bucket long, chunk long, known binary, fresh binary, ids binary, places binary, "
               "back binary")
-    spans = suffixes.groupBy("bucket").applyInPandas(find_repeats, "chunk long, spans binary")
+    spans = suffixes.groupBy("bucket").applyInPandas(merge, "chunk long, spans binary")
     cleaned = (texts.groupBy("chunk").cogroup(spans.groupBy("chunk"))
-               .applyInPandas(cut, "id long, data binary, kept binary, n_spans long")
-               .select("id", F.md5("data").alias("digest"), "n_spans",
+               .applyInPandas(cut, "id long, digest string, kept binary, n_spans long")
+               .select("id", "digest", "n_spans",
                        *[measure(F.col("kept")).alias(name) for name, measure in measures.items()]))
 
     # Other rows are too short to change, or exact copies, of which nothing stays.
@@ -399,7 +436,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     rest = F.struct(F.col("text").isNull().alias("no_text"),
                     F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
-    cleaned = remove_repeats(docs, carried=rest, kept=lambda kept: kept)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return cleaned.select(*[F.when(~F.col("carried.no_text"), text).alias(c) if c == "text"
-                            else F.col("carried.row")[c].alias(c) for c in docs.columns])
+    cleaned = remove_repeats(docs, carried=rest, kept=pack)
+    text = F.when(~F.col("carried.no_text"), unpack_text(F.col("kept")))
+    return cleaned.select(*[text.alias(c) if c == "text" else F.col("carried.row")[c].alias(c)
+                            for c in docs.columns])
