@@ -31,9 +31,9 @@ def refresh_charts(store: TableStore, year=ALL_YEARS,
     """Update stored chart rows for one year value; with ``insert_missing``,
     categories without a stored row are inserted as well. One write."""
     computed = breakdowns(store_facts(store), dimensions, year)
-    stored = store.read(CHART)
     merge = upsert if insert_missing else update_matched
-    return store.publish(CHART, merge(stored, computed, CHART_KEYS, check_unique=False))
+    return store.rewrite(CHART, lambda stored: merge(stored, computed, CHART_KEYS,
+                                                     check_unique=False))
 
 
 def refresh_charts_all_years(store: TableStore,
@@ -41,9 +41,8 @@ def refresh_charts_all_years(store: TableStore,
     """Update stored chart rows of every stored year value at once ('all' and
     each year); stored rows whose year matches nothing stay unchanged."""
     computed = breakdowns_by_year(store_facts(store), dimensions)
-    stored = store.read(CHART)
-    return store.publish(CHART, update_matched(stored, computed, CHART_KEYS,
-                                               check_unique=False))
+    return store.rewrite(CHART, lambda stored: update_matched(stored, computed, CHART_KEYS,
+                                                              check_unique=False))
 
 
 def seed_chart_rows(store: TableStore, year=ALL_YEARS,

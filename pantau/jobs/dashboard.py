@@ -53,7 +53,7 @@ def map_update(stored: DataFrame, computed: DataFrame) -> DataFrame:
 def update_target_progress(store: TableStore, as_of=None) -> int:
     """Publish targets with this year's history borrowers as progress."""
     progress = target_progress_plan(store.read("disbursements_history"), as_of)
-    return store.publish("targets", target_update(store.read("targets"), progress))
+    return store.rewrite("targets", lambda stored: target_update(stored, progress))
 
 
 def upsert_province_map(store: TableStore) -> int:
@@ -61,7 +61,7 @@ def upsert_province_map(store: TableStore) -> int:
     coordinate = store.read("province_coordinates")
     require_unique(coordinate, ["name"], "province_coordinates")
     computed = province_map_plan(store_facts(store), coordinate)
-    return store.publish("dashboard_map", map_update(store.read("dashboard_map"), computed))
+    return store.rewrite("dashboard_map", lambda stored: map_update(stored, computed))
 
 
 def refresh_dashboard(store: TableStore, year=ALL_YEARS, as_of=None) -> dict[str, int]:
@@ -77,16 +77,16 @@ def refresh_dashboard(store: TableStore, year=ALL_YEARS, as_of=None) -> dict[str
     partials = province_year_partials(store_facts(store)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        plans = {
-            "targets": target_update(store.read("targets"),
-                                     target_progress_from_partials(partials, as_of)),
-            "dashboard_totals": headline_update(
-                store.read("dashboard_totals"), lifetime_totals_from_partials(partials),
+        changes = {
+            "targets": lambda stored: target_update(
+                stored, target_progress_from_partials(partials, as_of)),
+            "dashboard_totals": lambda stored: headline_update(
+                stored, lifetime_totals_from_partials(partials),
                 store.read("outstanding_balances"), year, as_of),
-            "dashboard_map": map_update(store.read("dashboard_map"),
-                                        province_map_from_partials(partials, coordinate)),
+            "dashboard_map": lambda stored: map_update(
+                stored, province_map_from_partials(partials, coordinate)),
         }
-        return {name: store.publish(name, df) for name, df in plans.items()}
+        return {name: store.rewrite(name, change) for name, change in changes.items()}
     finally:
         partials.unpersist()
 

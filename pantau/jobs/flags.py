@@ -75,7 +75,7 @@ def _change_status(store: TableStore, job: str, status: str, only_from: str | No
 
 def reset_job_flags(store: TableStore) -> int:
     """Set every flag to idle so that jobs left busy by a stopped run can run."""
-    return store.publish(FLAGS, _set_status(store.read(FLAGS), None, IDLE))
+    return store.rewrite(FLAGS, lambda flags: _set_status(flags, None, IDLE))
 
 
 def standard_jobs(store: TableStore, year=ALL_YEARS, as_of=None

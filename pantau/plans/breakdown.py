@@ -119,13 +119,37 @@ def breakdowns_by_year(facts: Facts, dimensions: Sequence[str],
     the 'all' level is the sum of those per-year partials, which equals the sum
     over all rows (NULL tahun included).
     """
+    return pooled_shares(labelled_partials(facts, dimensions, include_all), "label").select(
+        *BREAKDOWN_COLUMNS)
+
+
+def labelled_partials(facts: Facts, dimensions: Sequence[str], include_all: bool = True
+                      ) -> DataFrame:
+    """Per-source sums of every dimension and the total for each year label."""
     partials = source_partials(facts, dimensions, ALL_YEARS, by_year=True)
     # Each per-year partial row counts for its own year and for 'all'; one
     # generator feeds both levels, so the scan is not split into two branches.
     labels = [F.col("tahun").cast(T.StringType())] + ([F.lit(ALL_YEARS)] if include_all else [])
-    labelled = (partials.select(_SRC, "type", "nama", "deb", "pen",
-                                F.explode(F.array(*labels)).alias("label"))
-                .where(F.col("label").isNotNull())
-                .groupBy(_SRC, "label", "type", "nama")
-                .agg(F.sum("deb").alias("deb"), F.sum("pen").alias("pen")))
-    return pooled_shares(labelled, "label").select(*BREAKDOWN_COLUMNS)
+    return (partials.select(_SRC, "type", "nama", "deb", "pen",
+                            F.explode(F.array(*labels)).alias("label"))
+            .where(F.col("label").isNotNull())
+            .groupBy(_SRC, "label", "type", "nama")
+            .agg(F.sum("deb").alias("deb"), F.sum("pen").alias("pen")))
+
+
+def share_gaps(facts: Facts, dimensions: Sequence[str]) -> DataFrame:
+    """How far the shares of each chart and year fall short of 100.
+
+    Both tables' identical partial rows count once, so the categories of a chart can
+    add up to fewer borrowers than the total does.
+    """
+    pooled = (labelled_partials(facts, dimensions).select("label", "type", "nama", "deb", "pen")
+              .distinct().groupBy("label", "type").agg(F.sum("deb").alias("charted_debitur")))
+    total = F.max(F.when(F.col("type") == _TOTAL, F.col("charted_debitur"))).over(
+        Window.partitionBy("label"))
+    missing = F.col("total_debitur") - F.col("charted_debitur")
+    return (pooled.withColumn("total_debitur", total).where(F.col("type") != _TOTAL)
+            .select("type", F.col("label").alias("tahun"), "total_debitur", "charted_debitur",
+                    missing.alias("missing_debitur"),
+                    F.try_divide((100 * missing).cast("double"), F.col("total_debitur"))
+                    .alias("gap")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantau.functions.scalar import ALL_YEARS
-from pantau.plans.breakdown import breakdowns, breakdowns_by_year
+from pantau.plans.breakdown import breakdowns, breakdowns_by_year, share_gaps
 from pantau.schemas import ALL_CHART_DIMENSIONS, CHART_DIMENSIONS
 from pantau.sources.tables import load_facts
 
@@ -98,6 +98,11 @@ def chart_backfill_all_years(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns_by_year(load_facts(spark, root), ALL_CHART_DIMENSIONS)
 
 
+def chart_share_gap(spark: SparkSession, root: str) -> DataFrame:
+    """How far the shares of each chart and year fall short of 100 (see ``share_gaps``)."""
+    return share_gaps(load_facts(spark, root), ALL_CHART_DIMENSIONS)
+
+
 def _share_sql(dimension: str, where: str = "", label: str = ALL_YEARS) -> str:
     return f"""
 WITH partials AS (
@@ -197,3 +202,26 @@ CHART_BACKFILL_ALL_YEARS_SQL = _backfill_sql()
 CHART_ALL_YEARS_FIVE_DIMENSIONS_SQL = _backfill_sql(CHART_DIMENSIONS)
 CHART_BREAKDOWNS_SIX_DIMENSIONS_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({_share_sql(d)}) AS {d}_chart" for d in ALL_CHART_DIMENSIONS)
+
+
+def _gap_sql() -> str:
+    facts = " UNION ALL ".join(
+        f"SELECT '{table}' AS src, * FROM disbursements_{table}" for table in ("history", "current"))
+    sums = "SUM(debitur) AS deb, SUM(penyaluran) AS pen FROM labelled GROUP BY ALL"
+    charts = " UNION ALL ".join(f"SELECT label, '{d}' AS type, deb, pen FROM (SELECT DISTINCT * "
+                                f"EXCLUDE (src) FROM (SELECT src, label, {d}, {sums}))"
+                                for d in ALL_CHART_DIMENSIONS)
+    return f"""
+WITH facts AS ({facts}),
+labelled AS (SELECT *, 'all' AS label FROM facts
+             UNION ALL SELECT *, tahun::VARCHAR FROM facts WHERE tahun IS NOT NULL),
+charted AS (SELECT label, type, SUM(deb)::BIGINT AS n FROM ({charts}) GROUP BY ALL),
+totals AS (SELECT label, SUM(deb)::BIGINT AS total FROM (
+               SELECT DISTINCT label, deb, pen FROM (SELECT src, label, {sums})) GROUP BY label)
+SELECT type, label AS tahun, total AS total_debitur, n AS charted_debitur,
+       total - n AS missing_debitur, 100.0::DOUBLE * (total - n) / NULLIF(total, 0) AS gap
+FROM charted JOIN totals USING (label)
+"""
+
+
+CHART_SHARE_GAP_SQL = _gap_sql()

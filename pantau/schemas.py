@@ -54,6 +54,12 @@ FEED_RECORDS_SCHEMA = T.StructType([
     T.StructField("record", T.StringType()),
 ])
 
+FEED_PAGES_SCHEMA = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("page_no", T.LongType()),
+    T.StructField("announced_records", T.LongType()),
+])
+
 OUTSTANDING_SCHEMA = T.StructType([
     T.StructField("periode", T.DateType()),
     T.StructField("penyalur", T.StringType()),
@@ -113,6 +119,7 @@ TABLE_SCHEMAS = {
     "disbursements_current": FACT_SCHEMA,
     "feed_fetches": FEED_FETCHES_SCHEMA,
     "feed_records": FEED_RECORDS_SCHEMA,
+    "feed_pages": FEED_PAGES_SCHEMA,
     "outstanding_balances": OUTSTANDING_SCHEMA,
     "province_coordinates": COORDINATE_SCHEMA,
     "targets": TARGETS_SCHEMA,

@@ -127,8 +127,13 @@ def choose_fetch(fetches: DataFrame, as_of=None):
     filter on a literal fetch_id, which reaches the Parquet reader.
     """
     cod, year = run_date_parts(as_of)
-    return (fetches.where((F.col("cod") == F.lit(cod)) & (F.col("req_year") == F.lit(year)))
-            .orderBy(F.col("requested_at").desc(), F.col("fetch_id").desc())
+    return newest_fetch(fetches.where((F.col("cod") == F.lit(cod))
+                                      & (F.col("req_year") == F.lit(year))))
+
+
+def newest_fetch(fetches: DataFrame):
+    """The fetch requested last (ties: larger fetch_id), as a Row, or None."""
+    return (fetches.orderBy(F.col("requested_at").desc(), F.col("fetch_id").desc())
             .select("fetch_id", "cod", "req_year", "requested_at", "reply")
             .first())
 
@@ -158,11 +163,36 @@ def validate_feed_plan(fetches: DataFrame, records: DataFrame) -> DataFrame:
                          "lines", "good_lines", "bad_lines")
 
 
+def lines_of(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Lines of ``fetches`` only, so that those of superseded retries are never parsed."""
+    wanted = broadcast_if_small(fetches.select("fetch_id"))
+    return records.join(wanted, "fetch_id", "left_semi")
+
+
+def feed_completeness_plan(fetches: DataFrame, records: DataFrame, pages: DataFrame
+                           ) -> DataFrame:
+    """Landed lines of every fetch against the counts that the service announced.
+
+    Lines lacking on one page are not made up for by extra lines on another.
+    """
+    landed = records.groupBy("fetch_id", "page_no").agg(F.count(F.lit(1)).alias("landed"))
+    lacking = F.greatest(F.col("announced_records") - F.coalesce("landed", F.lit(0)), F.lit(0))
+    announced = (pages.join(landed, ["fetch_id", "page_no"], "left").groupBy("fetch_id")
+                 .agg(F.sum("announced_records").alias("announced_records"),
+                      F.sum(lacking).alias("missing_records")))
+    totals = landed.groupBy("fetch_id").agg(F.sum("landed").alias("landed_records"))
+    return (fetches.join(announced, "fetch_id", "left").join(totals, "fetch_id", "left")
+            .select("fetch_id", "cod", "req_year", "announced_records",
+                    F.coalesce("landed_records", F.lit(0)).cast(T.LongType())
+                    .alias("landed_records"), "missing_records",
+                    (F.col("missing_records") == 0).alias("complete")))
+
+
 def feed_fetch_choice_plan(fetches: DataFrame, records: DataFrame) -> DataFrame:
     """Per (cod, req_year): retries, the fetch an ingest would use, and whether
     that fetch is usable (no error reply and at least one good line)."""
     ranked = newest_fetch_per_request(fetches).where(F.col("attempt_rank") == 1)
-    stats = line_stats(records).select("fetch_id", "good_lines")
+    stats = line_stats(lines_of(records, ranked)).select("fetch_id", "good_lines")
     joined = ranked.join(stats, "fetch_id", "left")
     good = F.coalesce(F.col("good_lines"), F.lit(0)).cast(T.LongType())
     return joined.select(
@@ -196,13 +226,13 @@ def daily_disbursement_plan(fetches: DataFrame, records: DataFrame) -> DataFrame
     dates whose chosen fetch is not usable are left out. The window runs per
     requested year over one row per run date.
     """
-    good = judge_lines(records.select(*POSITION, "record")).where(F.col("good"))
-    typed = good.select("fetch_id", *typed_fact_columns())
+    chosen = (newest_fetch_per_request(fetches).where(F.col("attempt_rank") == 1)
+              .where(F.col("reply").isNull()))
+    lines = lines_of(records, chosen).select(*POSITION, "record")
+    typed = judge_lines(lines).where(F.col("good")).select("fetch_id", *typed_fact_columns())
     sums = typed.groupBy("fetch_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("debitur").alias("debitur"),
         F.sum("penyaluran").cast(MONEY_SUM).alias("penyaluran"))
-    chosen = (newest_fetch_per_request(fetches).where(F.col("attempt_rank") == 1)
-              .where(F.col("reply").isNull()))
     usable = chosen.join(sums, "fetch_id", "inner")
     by_year = Window.partitionBy("req_year").orderBy("cod")
 

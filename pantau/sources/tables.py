@@ -18,16 +18,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Scans of this many splits or more are never shuffled to use more cores.
+ENOUGH_SPLITS = 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a scan of a few splits over all cores.
 
     A table stored as one large Parquet row group is read by a single task; a
-    round-robin repartition lets every core work on it. A table already split
-    at least as finely as the default parallelism (any large table on a real
-    cluster) is returned unchanged, so this never adds a shuffle at scale.
+    round-robin repartition lets every core work on it. A scan of ENOUGH_SPLITS
+    splits is returned unchanged however many cores there are: moving a large
+    table costs more than idle cores.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, ENOUGH_SPLITS):
         return df.repartition(cores)
     return df
 

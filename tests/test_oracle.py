@@ -11,8 +11,9 @@ from pantau.functions.scalar import AS_OF_ENV
 from pantau.jobs import charts as chart_jobs
 from pantau.jobs import dashboard as dashboard_jobs
 from pantau.jobs import flags as flag_jobs
+from pantau.jobs import history as history_jobs
 from pantau.operators.join import DuplicateKeyError
-from pantau.plans import charts, dashboard, quality
+from pantau.plans import charts, dashboard, feed, quality
 from tests.helpers import assert_matches_sql
 
 REPORTS = [
@@ -31,6 +32,8 @@ REPORTS = [
     (charts.share_by_month, charts.SHARE_BY_MONTH_SQL),
     (charts.chart_breakdowns, charts.CHART_BREAKDOWNS_SQL),
     (charts.chart_backfill_all_years, charts.CHART_BACKFILL_ALL_YEARS_SQL),
+    (charts.chart_share_gap, charts.CHART_SHARE_GAP_SQL),
+    (feed.feed_completeness, feed.FEED_COMPLETENESS_SQL),
     (dashboard.period_totals, dashboard.PERIOD_TOTALS_SQL),
     (dashboard.period_totals_all_rows, dashboard.PERIOD_TOTALS_ALL_ROWS_SQL),
     (dashboard.lifetime_totals, dashboard.LIFETIME_TOTALS_SQL),
@@ -64,6 +67,7 @@ JOBS = [
     (dashboard_jobs.run_refresh_dashboard, dashboard_jobs.REFRESH_DASHBOARD_SQL),
     (dashboard_jobs.run_update_target_progress, dashboard_jobs.UPDATE_TARGET_PROGRESS_SQL),
     (dashboard_jobs.run_upsert_province_map, dashboard_jobs.UPSERT_PROVINCE_MAP_SQL),
+    (history_jobs.run_archive_current_year, history_jobs.ARCHIVE_CURRENT_YEAR_SQL),
     (flag_jobs.run_reset_job_flags, flag_jobs.RESET_JOB_FLAGS_SQL),
     (flag_jobs.run_dispatch_job, flag_jobs.DISPATCH_JOB_SQL),
 ]
