@@ -3,8 +3,9 @@
 Numbers, names and units are replaced by typed placeholders, so that a question
 asked again with other values keeps its template. Windows of five template words
 are hashed and joined with those of the benchmark; a document that holds at least
-80 % of an item's windows is a candidate. Its placeholders are then compared with
-the item's: the same value in the item must stand for the same value in the document.
+80 % of an item's windows is a candidate. The placeholders of the item's best occurrence
+are then compared with the item's: the same value in the item must stand for the same
+value in the document.
 """
 
 from __future__ import annotations
@@ -58,15 +59,56 @@ def template_hashes(rows: DataFrame, key: str) -> DataFrame:
 
 
 def template_slots(rows: DataFrame, key: str) -> DataFrame:
-    """Windows that hold a placeholder: ``key``, ``hash`` and the values in its places."""
+    """All windows: ``key``, their place ``at``, ``hash``, ``values`` and ``filled``.
+
+    ``values`` are the words as written; ``filled`` tells which stand in a placeholder, and
+    ``wordless`` texts that consist of placeholders only.
+    """
     plain, template = template_words(F.col("text"))
     split = rows.select(key, plain.alias("plain"), template.alias("words"))
+    placeholder = F.transform("words", lambda w: w.isin(NAME, NUMBER, UNIT))
     windows = F.transform(_starts("words"), lambda w, i: F.struct(
-        _hash("words", w, i).alias("hash"),
-        F.filter(F.slice("plain", i + 1, WINDOW), lambda _, k: F.get("words", i + k).isin(
-            NAME, NUMBER, UNIT)).alias("values")))
-    return split.select(key, F.explode(F.filter(windows, lambda w: F.size(w["values"]) > 0))
-                        .alias("w")).select(key, "w.*")
+        i.alias("at"), _hash("words", w, i).alias("hash"),
+        F.slice("plain", i + 1, WINDOW).alias("values"),
+        F.slice("holes", i + 1, WINDOW).alias("filled")))
+    return (split.withColumn("holes", placeholder)
+            .select(key, F.forall("holes", lambda hole: hole).alias("wordless"),
+                    F.explode(windows).alias("w")).select(key, "wordless", "w.*"))
+
+
+def _consistency(hits: DataFrame, *place: str) -> DataFrame:
+    """Share of placeholders filled as elsewhere in the same ``place``; NULL without any.
+
+    The values of a text without words are all it has, so they must be the same.
+    """
+    slots = F.filter(F.arrays_zip("asked", "given", "filled"), lambda slot: slot["filled"])
+    filled = (hits.select(*place, "wordless", F.explode(slots).alias("slot"))
+              .groupBy(*place, "wordless", "slot.asked", "slot.given").agg(F.count("*").alias("n")))
+    fits = ~F.col("wordless") | (F.col("asked") == F.col("given"))
+    return (filled.groupBy(*place, "asked")
+            .agg(F.max(F.when(fits, F.col("n")).otherwise(0)).alias("usual"),
+                 F.sum("n").alias("all"))
+            .groupBy(*place).agg((F.sum("usual") / F.sum("all")).alias("consistency")))
+
+
+def best_occurrence(hits: DataFrame) -> DataFrame:
+    """One hit per window of the item, of all equal windows in the document.
+
+    In a copy, windows lie as far from each other as in the item, so the document's place
+    less the item's (``shift``) is the same. The shift with the most windows among those
+    filled consistently is the copy's; where words were put in or left out, the nearest
+    hit counts.
+    """
+    pair = ["doc_id", "item_id"]
+    shifts = (hits.groupBy(*pair, "shift").agg(F.count_distinct("at").alias("n"))
+              .join(_consistency(hits, *pair, "shift"), [*pair, "shift"], "left"))
+    fits = F.coalesce(F.col("consistency"), F.lit(1.0)) >= SIMILARITY
+    main = shifts.groupBy(*pair).agg(
+        F.max(F.struct(fits.alias("fits"), "n", "shift"))["shift"].alias("main"))
+    columns = ["shift", "asked", "given", "filled", "wordless"]
+    nearest = F.min_by(F.struct(*columns), F.struct(F.abs(F.col("shift") - F.col("main")), "shift"))
+    return (hits.join(main, pair).groupBy(*pair, "at").agg(nearest.alias("hit"))
+            .select(*pair, "at", "hit.*"))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -75,8 +117,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
     Returns ``doc_id``, ``item_id``, ``similarity`` (share of the item's distinct
     windows found in the document) and ``consistency`` (share of placeholders filled
-    as elsewhere in the pair; 1 without placeholders). Items under five words have no
-    window and are never found; rows with a NULL id are left out.
+    as elsewhere in the item's best occurrence; 1 without placeholders). Items under five
+    words have no window and are never found; rows with a NULL id are left out.
     """
     items = (template_hashes(benchmark.where("item_id IS NOT NULL"), "item_id").distinct()
              .checkpoint())
@@ -91,15 +133,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                   .where(F.col("similarity") >= SIMILARITY).checkpoint())
 
     asked = template_slots(benchmark.join(candidates, "item_id", "left_semi"), "item_id")
-    given = template_slots(docs.join(candidates, "doc_id", "left_semi"), "doc_id")
-    filled = (candidates.join(asked.withColumnRenamed("values", "asked"), "item_id")
-              .join(given.withColumnRenamed("values", "given"), ["doc_id", "hash"])
-              .select("doc_id", "item_id", F.explode(F.arrays_zip("asked", "given")).alias("slot"))
-              .groupBy("doc_id", "item_id", "slot").agg(F.count("*").alias("n")))
-    consistent = (filled.groupBy("doc_id", "item_id", "slot.asked")
-                  .agg(F.max("n").alias("usual"), F.sum("n").alias("all"))
-                  .groupBy("doc_id", "item_id")
-                  .agg((F.sum("usual") / F.sum("all")).alias("consistency")))
+    given = template_slots(docs.join(candidates, "doc_id", "left_semi"), "doc_id").select(
+        "doc_id", "hash", F.col("at").alias("place"), F.col("values").alias("given"))
+    hits = (candidates.join(asked.withColumnRenamed("values", "asked"), "item_id")
+            .join(given, ["doc_id", "hash"])
+            .select("doc_id", "item_id", "at", (F.col("place") - F.col("at")).alias("shift"),
+                    "asked", "given", "filled", "wordless").checkpoint())
+    consistent = _consistency(best_occurrence(hits), "doc_id", "item_id")
     return (candidates.join(consistent, ["doc_id", "item_id"], "left")
             .select("doc_id", "item_id", "similarity",
                     F.coalesce("consistency", F.lit(1.0)).alias("consistency"))

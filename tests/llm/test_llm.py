@@ -189,6 +189,23 @@ def test_reparameterised_questions_are_found(spark, docs, nothing):
     assert decontamination.leaked_items(nothing, bench).count() == 0
 
 
+def test_copies_are_found_where_windows_repeat(spark):
+    # The questions are made up for the test.
+    series = "What is the next number in the sequence 2 4 6 8 10 12 14 16?"
+    asked = "A train with 12 cars and 12 doors meets a train with 30 cars, how many cars are there"
+    again = asked.replace("12", "7").replace("30", "9")
+    mixed = asked.replace("12 doors", "5 doors").replace("30", "12")
+    bench = spark.createDataFrame([(1, series), (2, asked), (3, "3 5 7 11 13 17 19")],
+                                  "item_id long, text string")
+    texts = spark.createDataFrame(
+        [(1, series), (2, f"{prose(1)} {asked}. {prose(2)} {again}. {mixed}"),
+         (3, "so 4 5 6 7 8 9 10 11 12 13"), (4, "so 3 5 7 11 13 17 19 23")],
+        "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in
+             decontamination.leaked_items(texts, bench).collect()}
+    assert found == {(1, 1), (2, 2), (4, 3)}
+
+
 def test_entries_count_only_while_they_are_listed(spark):
     events = spark.createDataFrame(
         [("Bad.example", "2026-01-10", True), ("bad.example", "2026-02-10", False),
