@@ -2,7 +2,8 @@
 
 Numbers, names and units are replaced by typed placeholders, so that a question
 asked again with other values keeps its template. Windows of five template words
-are hashed and joined with those of the benchmark; a document that holds at least
+are hashed, once more with their names kept for text in capitals, and joined with those of
+the benchmark; a document that holds at least
 80 % of an item's windows is a candidate. The placeholders of the item's best occurrence
 are then compared with the item's: the same value in the item must stand for the same
 value in the document.
@@ -28,18 +29,25 @@ hours days weeks months years degrees
 """.split()
 
 
-def template_words(text: Column) -> tuple[Column, Column]:
-    """Word arrays of equal length: as written (lower case), and with placeholders.
+def template_words(text: Column) -> tuple[Column, Column, Column]:
+    """Word arrays of equal length: as written, with names kept, and with all placeholders.
 
-    A name is a capitalised word that does not start a sentence. Punctuation is left out.
+    Words are in lower case, punctuation is left out. A name is a capitalised word that does
+    not start a sentence.
     """
     named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{L}\p{N},;] )(?=\p{Lu})", NAME)
-    plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(
+    marked = F.trim(F.regexp_replace(F.lower(F.regexp_replace(
         named, rf"[^\p{{L}}\p{{M}}\p{{N}}\s{NAME}]+", "")), r"\s+", " "))
-    template = F.regexp_replace(plain, rf"{NAME}[^ ]*", NAME)
-    template = F.regexp_replace(template, r"(?<![^ ])\p{N}[^ ]*", NUMBER)
-    template = F.regexp_replace(template, rf"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?![^ ])", UNIT)
-    return F.split(plain, " ", -1), F.split(template, " ", -1)
+    values = F.regexp_replace(marked, r"(?<![^ ])\p{N}[^ ]*", NUMBER)
+    values = F.regexp_replace(values, rf"(?<={NUMBER} ){NAME}?(?:{'|'.join(UNITS)})(?![^ ])", UNIT)
+    template = F.regexp_replace(values, rf"{NAME}[^ ]*", NAME)
+    return tuple(F.split(words, " ", -1) for words in (
+        F.replace(marked, F.lit(NAME), F.lit("")), F.replace(values, F.lit(NAME), F.lit("")),
+        template))
+
+
+def _is_placeholder(word: Column) -> Column:
+    return word.isin(NAME, NUMBER, UNIT)
 
 
 def _starts(words: str) -> Column:
@@ -51,29 +59,56 @@ def _hash(words: str, word: Column, i: Column) -> Column:
     return F.xxhash64(word, *[F.get(words, i + k) for k in range(1, WINDOW)])
 
 
-def template_hashes(rows: DataFrame, key: str) -> DataFrame:
-    """One row per window of ``text``: ``key`` and ``hash``. Shorter texts have none."""
-    split = rows.select(key, template_words(F.col("text"))[1].alias("words"))
-    hashes = F.transform(_starts("words"), lambda w, i: _hash("words", w, i))
-    return split.select(key, F.explode(hashes).alias("hash"))
+def _split(rows: DataFrame, key: str) -> DataFrame:
+    plain, kept, template = template_words(F.col("text"))
+    return rows.select(key, plain.alias("plain"), kept.alias("kept"), template.alias("words"))
+
+
+def _hashes(words: str) -> Column:
+    return F.transform(_starts(words), lambda w, i: _hash(words, w, i))
+
+
+def _item_words(benchmark: DataFrame) -> DataFrame:
+    """Words of the items. Names are kept where most words would be one.
+
+    This is so in upper-case text, which would otherwise equal any other.
+    """
+    names = F.size(F.filter("words", lambda w: w == NAME))
+    return _split(benchmark, "item_id").withColumn(
+        "words", F.when(2 * names > F.size("words"), F.col("kept")).otherwise(F.col("words")))
+
+
+def document_hashes(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and every distinct ``hash`` of a window, with names replaced or kept."""
+    return _split(docs, "doc_id").select("doc_id", F.explode(
+        F.array_union(_hashes("words"), _hashes("kept"))).alias("hash"))
+
+
+def item_hashes(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``window`` and each ``hash`` by which it is found. Short texts have none."""
+    pairs = F.arrays_zip(_hashes("kept").alias("window"), _hashes("words").alias("template"))
+    return (_item_words(benchmark).select("item_id", F.explode(pairs).alias("w"))
+            .select("item_id", "w.window", F.explode(F.array("w.window", "w.template"))
+                    .alias("hash")).distinct())
 
 
-def template_slots(rows: DataFrame, key: str) -> DataFrame:
+def template_slots(split: DataFrame, key: str) -> DataFrame:
     """All windows: ``key``, their place ``at``, ``hash``, ``values`` and ``filled``.
 
-    ``values`` are the words as written; ``filled`` tells which stand in a placeholder, and
+    A window whose names can be replaced or kept comes once for each ``hash``. ``values``
+    are the words as written; ``filled`` tells which stand in a placeholder, and
     ``wordless`` texts that consist of placeholders only.
     """
-    plain, template = template_words(F.col("text"))
-    split = rows.select(key, plain.alias("plain"), template.alias("words"))
-    placeholder = F.transform("words", lambda w: w.isin(NAME, NUMBER, UNIT))
     windows = F.transform(_starts("words"), lambda w, i: F.struct(
-        i.alias("at"), _hash("words", w, i).alias("hash"),
+        i.alias("at"), F.array_distinct(F.array(
+            _hash("words", w, i), _hash("kept", F.get("kept", i), i))).alias("hashes"),
         F.slice("plain", i + 1, WINDOW).alias("values"),
         F.slice("holes", i + 1, WINDOW).alias("filled")))
-    return (split.withColumn("holes", placeholder)
+    return (split.withColumn("holes", F.transform("words", _is_placeholder))
             .select(key, F.forall("holes", lambda hole: hole).alias("wordless"),
-                    F.explode(windows).alias("w")).select(key, "wordless", "w.*"))
+                    F.explode(windows).alias("w"))
+            .select(key, "wordless", "w.at", "w.values", "w.filled",
+                    F.explode("w.hashes").alias("hash")))
 
 
 def _consistency(hits: DataFrame, *place: str) -> DataFrame:
@@ -120,25 +155,27 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     as elsewhere in the item's best occurrence; 1 without placeholders). Items under five
     words have no window and are never found; rows with a NULL id are left out.
     """
-    items = (template_hashes(benchmark.where("item_id IS NOT NULL"), "item_id").distinct()
-             .checkpoint())
+    items = item_hashes(benchmark.where("item_id IS NOT NULL")).checkpoint()
     small = items.count() <= BROADCAST_WINDOWS
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
+    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
     known = F.broadcast(items) if small else items
-    found = (template_hashes(docs.where("doc_id IS NOT NULL"), "doc_id").join(known, "hash")
-             .groupBy("doc_id", "item_id").agg(F.count_distinct("hash").alias("shared")))
+    found = (document_hashes(docs.where("doc_id IS NOT NULL")).join(known, "hash")
+             .groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("shared")))
     candidates = (found.join(sizes, "item_id")
                   .select("doc_id", "item_id", (F.col("shared") / F.col("windows"))
                           .alias("similarity"))
                   .where(F.col("similarity") >= SIMILARITY).checkpoint())
 
-    asked = template_slots(benchmark.join(candidates, "item_id", "left_semi"), "item_id")
-    given = template_slots(docs.join(candidates, "doc_id", "left_semi"), "doc_id").select(
+    asked = template_slots(
+        _item_words(benchmark.join(candidates, "item_id", "left_semi")), "item_id")
+    given = template_slots(
+        _split(docs.join(candidates, "doc_id", "left_semi"), "doc_id"), "doc_id").select(
         "doc_id", "hash", F.col("at").alias("place"), F.col("values").alias("given"))
     hits = (candidates.join(asked.withColumnRenamed("values", "asked"), "item_id")
             .join(given, ["doc_id", "hash"])
             .select("doc_id", "item_id", "at", (F.col("place") - F.col("at")).alias("shift"),
-                    "asked", "given", "filled", "wordless").checkpoint())
+                    "asked", "given", "filled", "wordless")
+            .dropDuplicates(["doc_id", "item_id", "at", "shift"]).checkpoint())
     consistent = _consistency(best_occurrence(hits), "doc_id", "item_id")
     return (candidates.join(consistent, ["doc_id", "item_id"], "left")
             .select("doc_id", "item_id", "similarity",

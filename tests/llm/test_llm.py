@@ -206,6 +206,19 @@ def test_copies_are_found_where_windows_repeat(spark):
     assert found == {(1, 1), (2, 2), (4, 3)}
 
 
+def test_copies_in_capitals_are_found(spark):
+    # The questions are made up for the test.
+    item = "what did the old miller carry over 5 km to the river on that winter morning"
+    loud = "WHICH STONE LIES UNDER THE GARDEN WALL BESIDE THE SILVER GATE"
+    bench = spark.createDataFrame([(1, item), (2, loud)], "item_id long, text string")
+    texts = spark.createDataFrame(
+        [(1, "so " + item.upper()), (2, "so " + item.title()), (3, loud.lower()),
+         (4, "so " + prose(1).upper())], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in
+             decontamination.leaked_items(texts, bench).collect()}
+    assert found == {(1, 1), (2, 1), (3, 2)}
+
+
 def test_entries_count_only_while_they_are_listed(spark):
     events = spark.createDataFrame(
         [("Bad.example", "2026-01-10", True), ("bad.example", "2026-02-10", False),
