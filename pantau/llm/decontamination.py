@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantau.llm.common import read_table
+from pantau.llm.html_text import STOP_WORDS
 
 WINDOW = 5
 SIMILARITY = 0.8
@@ -27,15 +28,25 @@ hz khz mhz ghz pa bar psi j kj cal kcal mph kmh usd eur gbp dollars euros pounds
 meters metres kilometers kilometres miles feet inches grams kilograms liters litres seconds minutes
 hours days weeks months years degrees
 """.split()
+#: Words that are no names at the start of a sentence; "Will" can be one.
+COMMON_WORDS = sorted(STOP_WORDS - {"will"} | set("""
+after before did do does each every had how i if let many much now some then these those where
+while who whom whose why
+combien comment cuando cuál cuánto cuántos cómo dónde où pourquoi quand quel quelle qui quién qué
+quoi wann warum was welche welcher welches wenn wer wie wieviel wo
+""".split()))
+#: A capitalised word, except common ones where no word, comma or semicolon stands before.
+CAPITALISED = (r"(?<!\S)[^\p{L}\p{M}\p{N}\s]*+(?=\p{Lu})(?:(?<=[\p{L}\p{N},;]\s)|"
+               rf"(?!(?iu:{'|'.join(COMMON_WORDS)})(?![\p{{L}}\p{{M}}\p{{N}}])))")
 
 
 def template_words(text: Column) -> tuple[Column, Column, Column]:
     """Word arrays of equal length: as written, with names kept, and with all placeholders.
 
-    Words are in lower case, punctuation is left out. A name is a capitalised word that does
-    not start a sentence.
+    Words are in lower case, punctuation is left out. A name is a capitalised word;
+    at the start of a sentence, common words are none.
     """
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{L}\p{N},;] )(?=\p{Lu})", NAME)
+    named = F.regexp_replace(F.coalesce(text, F.lit("")), CAPITALISED, NAME)
     marked = F.trim(F.regexp_replace(F.lower(F.regexp_replace(
         named, rf"[^\p{{L}}\p{{M}}\p{{N}}\s{NAME}]+", "")), r"\s+", " "))
     values = F.regexp_replace(marked, r"(?<![^ ])\p{N}[^ ]*", NUMBER)

@@ -219,6 +219,16 @@ def test_copies_in_capitals_are_found(spark):
     assert found == {(1, 1), (2, 1), (3, 2)}
 
 
+def test_names_that_start_sentences_may_change(spark):
+    # The questions are made up for the test.
+    item = "Tom has 3 apples. Mary gives Tom 2 more apples. How many apples does Tom have now?"
+    again = "Ben has 7 apples. Lucy gives Ben 4 more apples. How many apples does Ben have now?"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = spark.createDataFrame([(1, again), (2, prose(1))], "doc_id long, text string")
+    found = decontamination.leaked_items(texts, bench).collect()
+    assert [(r["doc_id"], r["similarity"], r["consistency"]) for r in found] == [(1, 1.0, 1.0)]
+
+
 def test_entries_count_only_while_they_are_listed(spark):
     events = spark.createDataFrame(
         [("Bad.example", "2026-01-10", True), ("bad.example", "2026-02-10", False),
