@@ -44,15 +44,20 @@ SILENT_TAGS = frozenset("""
 audio button canvas datalist head iframe noscript object script select style svg template textarea
 title video
 """.split())
-SIDE_TAGS = frozenset("aside dialog footer form menu nav search".split())
+SIDE_TAGS = frozenset("aside dialog footer menu nav search".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
-#: Words in a class, id or role that name parts beside the article.
+#: Words in a class, id or role that name parts beside the article. "has-sidebar" and the like
+#: tell about a wrapper, and Elementor calls every part of a page a widget.
 SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])"
+    r"(?<!\belementor-)(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
     r"contentinfo|cookies?|disqus|footer|menu|nav|navbar|navigation|newsletter|notice|pager|"
     r"pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?=$|[\s_-])", re.IGNORECASE)
 
+#: How sure an element lies beside the article: by its name, which a wrapper can have too, or its tag.
+NAMED, CERTAIN = 1, 2
+
 LINK_SHARE = 0.5
 STOP_SHARE = 0.15
 LONG_BLOCK = 60
@@ -64,6 +69,7 @@ class Block:
     links: int
     side: bool
     article: int
+    form: int = 0
     content: bool | None = None
 
 
@@ -71,8 +77,9 @@ class Block:
 class _Open:
     tag: str
     silent: bool
-    side: bool
+    side: int
     article: int
+    form: int
 
 
 @dataclass
@@ -83,9 +90,9 @@ class PageBlocks(HTMLParser):
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Open("", False, False, 0)]
+        self.open = [_Open("", False, 0, 0, 0)]
         self.parts: list[str] = []
-        self.links = self.anchors = self.articles = 0
+        self.links = self.anchors = self.articles = self.forms = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -100,14 +107,24 @@ class PageBlocks(HTMLParser):
         if tag in ARTICLE_TAGS and not article:
             self.articles += 1
             article = self.articles
-        side = top.side or tag in SIDE_TAGS or (tag == "header" and not article)
-        if not side and tag not in ("html", "body", *ARTICLE_TAGS):
-            side = any(value and SIDE_NAMES.search(value) for name, value in attrs
-                       if name in ("class", "id", "role"))
-        side = side or any(name == "hidden" for name, _ in attrs)
+        form = top.form
+        if tag == "form" and not form:
+            self.forms += 1
+            form = self.forms
+        if tag in ARTICLE_TAGS and top.side == NAMED and (tag == "main" or not self.has_content()):
+            for part in self.open:  # wrappers of the article, not parts beside it
+                part.side = 0
+        side = top.side
+        if tag in SIDE_TAGS or (tag == "header" and not article) or any(
+                name == "hidden" for name, _ in attrs):
+            side = CERTAIN
+        elif not side and tag not in ("html", "body", "form", *ARTICLE_TAGS) and any(
+                value and SIDE_NAMES.search(value) for name, value in attrs
+                if name in ("class", "id", "role")):
+            side = NAMED
         self.anchors += tag == "a"
         if tag in BLOCK_TAGS or tag in SILENT_TAGS or side != top.side:
-            self.open.append(_Open(tag, top.silent or tag in SILENT_TAGS, side, article))
+            self.open.append(_Open(tag, top.silent or tag in SILENT_TAGS, side, article, form))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -135,11 +152,24 @@ class PageBlocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             top = self.open[-1]
-            self.blocks.append(Block(text, self.links, top.side, top.article))
+            self.blocks.append(Block(text, self.links, top.side > 0, top.article, top.form))
         self.parts, self.links = [], 0
         if not self.open[-1].article:
             self.anchors = 0
 
+    def has_content(self) -> bool:
+        """Whether clear content came before."""
+        return any(first_pass(block, True) for block in self.blocks)
+
+    def judge_forms(self) -> None:
+        """Mark forms as beside the article, except one that holds most of the page's text."""
+        sizes = [0] * (self.forms + 1)
+        for block in self.blocks:
+            sizes[block.form] += len(block.text)
+        total = sum(sizes)
+        for block in self.blocks:
+            block.side |= block.form > 0 and 2 * sizes[block.form] <= total
+
 
 def first_pass(block: Block, known_words: bool) -> bool | None:
     """True for clear content, False for clear boilerplate, None where it stays open."""
@@ -177,6 +207,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    page.judge_forms()
     for block in page.blocks:
         block.content = first_pass(block, True)
     if not any(block.content for block in page.blocks) and all(

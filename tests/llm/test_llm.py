@@ -135,6 +135,18 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("wrapper, inner", [("div class='sidebar layout'", "main"), *((w, i) for w in (
+    "div class='has-sidebar'", "div id='no-sidebar'", "div class='with-comments'",
+    "div class='elementor-widget-wrap'", "form action='page.aspx'") for i in ("article", "main", "div"))])
+def test_main_text_survives_wrappers(wrapper, inner):
+    story = "This is the story of a man who was in the house and it is long."
+    page = f"""<body><{wrapper}><nav><a href=x>Home</a></nav><{inner}><p>{story}</p></{inner}>
+    <div class="related"><article><p>This is what the others have read and it is not new.</p>
+    </article></div><div id="comments"><p>This is what I think of it and it was not for me.</p></div>
+    </{wrapper.split()[0]}></body>"""
+    assert html_text.main_text(page) == story
+
+
 def test_context_trees_cost_what_the_definition_says():
     keys = np.concatenate(list(language.gram_keys("abracadabra")))
     grams, n = np.unique(keys, return_counts=True)
