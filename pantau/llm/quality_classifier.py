@@ -1,8 +1,8 @@
 """Quality classifier trained without labelled documents.
 
-On a bounded sample, heuristic rules vote on each document; their accuracies are
-estimated from how they agree, and the resulting probabilities serve as labels. A
-linear scorer over hashed word shapes and repetition learns them and then scores
+Heuristic rules vote on every document; their accuracies are estimated from how they
+agree, and the resulting probabilities serve as labels. A linear scorer over hashed word
+shapes and repetition learns them on a bounded sample and then scores
 every document by what its text looks like, without counting rule by rule.
 """
 
@@ -57,13 +57,17 @@ def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_quality(docs: DataFrame, size: int = SAMPLE) -> tuple[np.ndarray, float]:
-    """Weights and intercept fitted on about ``size`` documents (``doc_id``, ``text``)."""
+    """Weights and intercept fitted on about ``size`` documents (``doc_id``, ``text``).
+
+    How far each rule can be trusted is estimated from all documents.
+    """
     sample = (bounded_sample(docs.select("doc_id", "text"), F.lit(1), size,
                              F.col("doc_id"), F.col("text"))
               .select(F.xxhash64("doc_id", "text").alias("doc_id"), "text").persist())
     counts = document_counts(sample).persist()
     votes = rule_votes()
-    model = estimate(count_votes(counts, votes), len(votes))
+    everywhere = document_counts(docs.select("doc_id", "text"))
+    model = estimate(count_votes(everywhere, votes), len(votes))
     targets = counts.select("doc_id", model.probability(votes).alias("target")).dropDuplicates(
         ["doc_id"])
 

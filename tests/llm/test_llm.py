@@ -268,3 +268,12 @@ def test_quality_jobs_keep_prose_and_drop_junk(spark, docs, nothing):
     assert quality_rules.judge(docs).count() == docs.count()
     assert quality_rules.judge(nothing).count() == 0
     assert quality_classifier.drop_low_quality(nothing).count() == 0
+
+
+def test_rules_are_judged_on_all_documents(spark, monkeypatch):
+    table = spark.createDataFrame([(i, prose(i)) for i in range(300)], "doc_id long, text string")
+    seen, estimate = [], quality_classifier.estimate
+    monkeypatch.setattr(quality_classifier, "estimate", lambda counts, rules: (
+        seen.append(sum(counts.values())) or estimate(counts, rules)))
+    quality_classifier.fit_quality(table, size=50)
+    assert seen == [300]
