@@ -200,6 +200,11 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Rows of ``docs``, with all columns, that hold no benchmark item."""
-    leaks = leaked_items(docs.select("doc_id", "text"), benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Rows of ``docs``, with all columns, that hold no benchmark item.
+
+    Rows are told apart by id and text, so those with a NULL id are judged as well.
+    """
+    key = F.xxhash64("doc_id", "text")
+    leaks = (leaked_items(docs.select(key.alias("doc_id"), "text"), benchmark)
+             .select(F.col("doc_id").alias("leaked_key")).distinct())
+    return docs.join(leaks, key == F.col("leaked_key"), "left_anti").select(*docs.columns)

@@ -241,6 +241,15 @@ def test_names_that_start_sentences_may_change(spark):
     assert [(r["doc_id"], r["similarity"], r["consistency"]) for r in found] == [(1, 1.0, 1.0)]
 
 
+def test_leaks_without_an_id_are_dropped(spark):
+    item = "what did the old miller carry over 5 km to the river on that winter morning"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    table = spark.createDataFrame([(None, item), (None, prose(1)), (2, prose(2))],
+                                  "doc_id long, text string")
+    kept = decontamination.drop_contaminated(table, bench).collect()
+    assert {r["text"] for r in kept} == {prose(1), prose(2)} and len(kept) == 2
+
+
 def test_entries_count_only_while_they_are_listed(spark):
     events = spark.createDataFrame(
         [("Bad.example", "2026-01-10", True), ("bad.example", "2026-02-10", False),
