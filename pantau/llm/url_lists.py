@@ -55,18 +55,19 @@ def covering_entries(url: Column, depth: int) -> Column:
 def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     """Every capture with ``blocked`` and the sorted ``entries`` that cover it at its fetch time.
 
-    ``captures`` has ``page_id`` (unique), ``url`` and ``fetched_at``. A NULL url or
+    ``captures`` has ``page_id``, ``url`` and ``fetched_at``. A NULL url or
     fetch time is covered by nothing.
     """
     intervals = validity_intervals(events).checkpoint()
     size = intervals.agg(F.count("*"), F.max(F.size(F.split("entry", "/", -1)))).first()
     known = F.broadcast(intervals) if size[0] <= BROADCAST_INTERVALS else intervals
-    asked = captures.select("page_id", "fetched_at", F.explode(
+    asked = captures.select("url", "fetched_at").distinct().select("url", "fetched_at", F.explode(
         covering_entries(F.col("url"), size[1] or 1)).alias("entry"))
     active = (F.col("fetched_at") >= F.col("start")) & (
         F.col("end").isNull() | (F.col("fetched_at") < F.col("end")))
-    hits = asked.join(known, "entry").where(active).groupBy("page_id").agg(
+    hits = asked.join(known, "entry").where(active).groupBy("url", "fetched_at").agg(
         F.sort_array(F.collect_set("entry")).alias("entries"))
-    return captures.select("page_id", "url", "fetched_at").join(hits, "page_id", "left").select(
+    return captures.select("page_id", "url", "fetched_at").join(
+        hits, ["url", "fetched_at"], "left").select(
         "page_id", "url", "fetched_at", F.col("entries").isNotNull().alias("blocked"),
         F.coalesce("entries", F.array().cast("array<string>")).alias("entries"))

@@ -258,11 +258,13 @@ def test_entries_count_only_while_they_are_listed(spark):
             "entry", "timestamp(listed_at) AS listed_at", "added")
     pages = [(1, "http://www.bad.example:80/x?q", "2026-01-10"), (2, "http://bad.example", "2026-02-10"),
              (3, "https://ok.example/ads/1", "2026-03-01"), (4, "https://ok.example/adsense", "2026-03-01"),
-             (5, None, "2026-03-01"), (6, "http://notbad.example", "2026-01-11"), (7, "http://bad.example", None)]
+             (5, None, "2026-03-01"), (6, "http://notbad.example", "2026-01-11"), (7, "http://bad.example", None),
+             (None, "http://bad.example/y", "2026-01-11"), (None, "http://fine.example", "2026-01-11")]
     captures = spark.createDataFrame(pages, "page_id long, url string, at string").selectExpr(
         "page_id", "url", "timestamp(at) AS fetched_at")
     got = url_lists.judge_captures(captures, events).collect()
-    assert {r["page_id"] for r in got if r["blocked"]} == {1, 3} and len(got) == 7
+    assert {r["page_id"] for r in got if r["blocked"]} == {1, 3, None} and len(got) == 9
+    assert sum(r["blocked"] for r in got) == 3
 
 
 def test_quality_jobs_keep_prose_and_drop_junk(spark, docs, nothing):
