@@ -14,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,9 @@ from pantau.llm.lookup import Lookup
 #: How byte-level tokenizers divide a text into words before merging.
 WORD_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.json"
-#: Fragments that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Bytes of fragments and ids that a task remembers before it starts afresh, and the
+#: memory that an entry takes besides.
+REMEMBERED, ENTRY = 48 << 20, 200
 #: Characters of text that are encoded at a time.
 BLOCK = 1 << 20
 #: Bytes from which on a piece is merged on its own.
@@ -81,6 +83,7 @@ class Encoder:
         self.words = regex.compile(WORD_PATTERN)
         self.marks = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
         self.spelled = tokens | {i: t.encode() for t, i in self.special.items()}
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -105,8 +108,9 @@ class Encoder:
         return b"".join([spelled[i] for i in numbers]).decode("utf-8", "replace")
 
     def _encode(self, cut: list[list[bytes]]) -> Iterator[bytes]:
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.known.clear()
+            self.held = 0
         new = set().union(*cut) - self.known.keys()
         if new:
             self._learn(sorted(new))
@@ -171,6 +175,7 @@ class Encoder:
         ids, at = self._merge(self.single[data], np.cumsum(first) - 1)
         ends = np.cumsum(np.bincount(owner[at], minlength=len(fragments))) * 4
         packed, start = self._pack(ids), 0
+        self.held += ENTRY * len(fragments) + len(joined) + len(packed)
         for fragment, end in zip(fragments, ends.tolist()):
             self.known[fragment] = packed[start:end]
             start = end
@@ -228,7 +233,7 @@ class Encoder:
         return np.array([ids[i] for i in left], np.uint64), at[left]
 
 
-def _vocabulary_path(path: str | None) -> str:
+def vocabulary_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
@@ -238,7 +243,7 @@ def encode_column(text: Column, spark: SparkSession, path: str | None = None) ->
     ``path`` names the vocabulary file on the submitting machine; by default it lies
     in the folder that TOKENIZER_DIR names.
     """
-    shared = spark.sparkContext.broadcast(load_vocabulary(_vocabulary_path(path)))
+    shared = spark.sparkContext.broadcast(load_vocabulary(vocabulary_path(path)))
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -251,7 +256,7 @@ def encode_column(text: Column, spark: SparkSession, path: str | None = None) ->
 
 def decode_column(ids: Column, spark: SparkSession, path: str | None = None) -> Column:
     """Text of packed token ids, the inverse of ``encode_column``."""
-    shared = spark.sparkContext.broadcast(load_vocabulary(_vocabulary_path(path)))
+    shared = spark.sparkContext.broadcast(load_vocabulary(vocabulary_path(path)))
 
     @F.pandas_udf("string")
     def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -262,11 +267,31 @@ def decode_column(ids: Column, spark: SparkSession, path: str | None = None) ->
     return decode(ids)
 
 
+def round_trip_digests(text: Column, spark: SparkSession, path: str | None = None) -> Column:
+    """Encode ``text`` and decode the ids again in one pass, with one encoder per task.
+
+    A struct of ``n_tokens``, ``ids_sha256`` (of the packed ids) and ``decoded_sha256``
+    (of the decoded text in UTF-8). NULL counts as an empty text, which has no ids.
+    """
+    shared = spark.sparkContext.broadcast(load_vocabulary(vocabulary_path(path)))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(shared.value)
+        for series in texts:
+            rows = [(len(ids) // 4, sha256(ids).hexdigest(),
+                     sha256(encoder.decode(ids).encode()).hexdigest())
+                    for ids in encoder.encode_all(series)]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest(text)
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
-    """Token count and digests of ids and decoded text for every document."""
+    """Token count and digests of ids and decoded text for every document.
+
+    One row per document, also for NULL and empty texts, which have no tokens.
+    """
     documents = read_table(spark, root, "documents")
-    encoded = documents.select("doc_id", encode_column(F.col("text"), spark).alias("ids"))
-    return encoded.select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_column(F.col("ids"), spark).cast("binary"), 256).alias("decoded_sha256"))
+    return documents.select(
+        "doc_id", round_trip_digests(F.col("text"), spark).alias("d")).select("doc_id", "d.*")
