@@ -24,6 +24,8 @@ from pantau.session import new_work_folder
 
 #: Id pairs whose counts every task may hold; the others are joined by a shuffle.
 COMMON_PAIRS = 500_000
+#: Bytes of words and ids that a task remembers for each tokenizer.
+REMEMBERED = 24 << 20
 SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, "
           "groups_sha256 string, links array<long>")
 
@@ -42,34 +44,27 @@ class Aligner:
     """Groups and links of the tokens that two encoders give for the same texts."""
 
     def __init__(self, vocabulary: dict, model: dict):
-        self.first = bpe.Encoder(vocabulary | {"special": {}})
-        self.second = pieces.PieceEncoder(model)
-        spelled = self.first.spelled
-        self.spelled = ([spelled.get(i, b"") for i in range(max(spelled) + 1)],
-                        self.second.spelled)
-        self.widths = tuple(np.array([len(t) for t in side]) for side in self.spelled)
-        self.sizes = tuple(map(len, self.spelled))
+        self.first = bpe.Encoder(vocabulary | {"special": {}}, REMEMBERED)
+        self.second = pieces.PieceEncoder(model, REMEMBERED)
+        first = self.first.spelled
+        spelled = [first.get(i, b"") for i in range(max(first) + 1)], self.second.spelled
+        self.widths = tuple(np.array([len(t) for t in side]) for side in spelled)
+        self.sizes = tuple(map(len, spelled))
         self.decimals = decimal_table(self.sizes)
+        self.digits = np.char.str_len(self.decimals)
 
     def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of A and B for all texts and how many each text has of either.
 
-        A text whose tokens do not spell a space and the text has none.
+        A text whose tokens would not spell a space and the text has none. A byte-level
+        vocabulary always spells it.
         """
-        marked = [" " + text if text else "" for text in texts]
-        found = []
-        for text, a, b in zip(marked, self.first.encode_all(marked),
-                              self.second.encode_all(texts)):
-            a, b = (np.frombuffer(ids, "<u4") for ids in (a, b))
-            plain = text.encode()
-            if all(b"".join(map(spelled.__getitem__, ids.tolist())) == plain
-                   for spelled, ids in zip(self.spelled, (a, b))):
-                found.append((a, b))
-            else:
-                found.append((a[:0], b[:0]))
-        a, b = zip(*found)
-        return (np.concatenate(a).astype(np.int64), np.concatenate(b).astype(np.int64),
-                np.array([len(x) for x in a]), np.array([len(x) for x in b]))
+        texts = [text if self.second.keeps(text) else "" for text in texts]
+        found = (list(self.first.encode_all([" " + text if text else "" for text in texts])),
+                 list(self.second.encode_all(texts)))
+        a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in found)
+        n_a, n_b = (np.array([len(ids) // 4 for ids in side]) for side in found)
+        return a, b, n_a, n_b
 
     def align(self, texts: list[str]) -> dict[str, np.ndarray | list]:
         """Columns of SCHEMA after ``doc_id``; ``links`` comes as offsets and values.
@@ -113,10 +108,9 @@ class Aligner:
         last = (np.diff(group, append=-1) != 0) | (np.diff(side, append=-1) != 0)
         rows = ids + np.where(side == 0, last * self.sizes[0],
                               2 * self.sizes[0] + last * self.sizes[1])
-        written = self.decimals[rows]
-        ends = np.concatenate(([0], np.cumsum(np.char.str_len(written))))[
+        ends = np.concatenate(([0], np.cumsum(self.digits[rows])))[
             np.concatenate(([0], np.cumsum(sizes)))].tolist()
-        text = written.tobytes().translate(None, b"\0")
+        text = self.decimals[rows].tobytes().translate(None, b"\0")
         return [sha256(text[start:end - 1]).hexdigest() if end > start else ""
                 for start, end in zip(ends, ends[1:])]
 

@@ -67,7 +67,8 @@ def load_vocabulary(path: str) -> dict:
 class Encoder:
     """Encodes texts to packed ids (little-endian, 32 bits each) and back."""
 
-    def __init__(self, vocabulary: dict):
+    def __init__(self, vocabulary: dict, remembered: int = REMEMBERED):
+        self.remembered = remembered
         tokens, self.special = vocabulary["tokens"], vocabulary["special"]
         left, right, self.made = np.array(vocabulary["pairs"], np.uint64).reshape(-1, 3).T
         self.pairs = Lookup(left << np.uint64(32) | right)
@@ -108,7 +109,7 @@ class Encoder:
         return b"".join([spelled[i] for i in numbers]).decode("utf-8", "replace")
 
     def _encode(self, cut: list[list[bytes]]) -> Iterator[bytes]:
-        if self.held > REMEMBERED:
+        if self.held > self.remembered:
             self.known.clear()
             self.held = 0
         new = set().union(*cut) - self.known.keys()

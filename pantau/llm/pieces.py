@@ -36,7 +36,7 @@ REMEMBERED, ENTRY = 48 << 20, 200
 #: Characters from which on a word is merged on its own.
 LONG = 200
 #: Characters of text that are encoded at a time.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 def _one_by_one(error: UnicodeError) -> tuple[str, int]:
@@ -76,17 +76,18 @@ def load_model(path: str) -> dict:
 class PieceEncoder:
     """Encodes texts to packed ids (little-endian, 32 bits each) and back."""
 
-    def __init__(self, model: dict):
+    def __init__(self, model: dict, remembered: int = REMEMBERED):
+        self.remembered = remembered
         pieces, cost, self.spelled = model["ids"], model["cost"], model["spelled"]
         self.ids, self.cost, self.size = pieces, cost, len(self.spelled)
         self.single = [model["bytes"][f"{b:02X}"] for b in range(256)]
         self.edges = tuple(np.array([model[k]], "<u4").tobytes() for k in ("begin", "end"))
         # Symbols are numbered like pieces; characters that are no piece follow after those.
-        self.symbols = np.arange(0x110000, dtype=np.int64) + self.size
+        self.symbols = np.arange(0x110000, dtype=np.int32) + np.int32(self.size)
         for piece, i in pieces.items():
             if len(piece) == 1:
                 self.symbols[ord(piece)] = i
-        number = {chr(c): i for c, i in enumerate(self.symbols.tolist())} | pieces
+        number = {c: int(self.symbols[ord(c)]) for c in set("".join(pieces))} | pieces
         pairs = [(number[piece[:k]], number[piece[k:]], i, cost[piece])
                  for piece, i in pieces.items() for k in range(1, len(piece))
                  if piece[:k] in number and piece[k:] in number]
@@ -103,14 +104,18 @@ class PieceEncoder:
         """Packed ids of each text, between the begin and end ids if ``edges``; NULL: empty."""
         for block in blocks(texts):
             cut = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in block]
-            if self.held > REMEMBERED:
+            if self.held > self.remembered:
                 self.known.clear()
                 self.held = 0
-            self._learn(sorted(set().union(*cut) - self.known.keys()))
+            self._learn(list(set().union(*cut) - self.known.keys()))
             for words in cut:
                 ids = b"".join(map(self.known.__getitem__, words))
                 yield ids.join(self.edges) if edges else ids
 
+    def keeps(self, text: str) -> bool:
+        """Whether the pieces spell a text byte by byte: its only space is the plain one."""
+        return SPACE not in text
+
     def decode(self, ids: bytes | None) -> str:
         """Text of the packed ids of a text, without the space that encoding adds in front.
 
@@ -216,7 +221,7 @@ class PieceEncoder:
 
 
 def blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """The texts in order, NULL as empty, in lists of about a million characters."""
+    """The texts in order, NULL as empty, in lists of about BLOCK characters."""
     waiting, size = [], 0
     for text in texts:
         waiting.append(text or "")

@@ -52,9 +52,8 @@ def test_byte_level_digests(spark, rows, library):
 
 
 def test_byte_level_results_do_not_depend_on_what_is_remembered(library, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED", 0)
     monkeypatch.setattr(bpe, "BLOCK", 20)
-    encoder = bpe.Encoder(bpe.load_vocabulary(bpe.vocabulary_path(None)))
+    encoder = bpe.Encoder(bpe.load_vocabulary(bpe.vocabulary_path(None)), remembered=0)
     for ids, text in zip(encoder.encode_all(TEXTS), TEXTS, strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == library[0].encode(
             text or "", add_special_tokens=False).ids
@@ -75,12 +74,12 @@ def test_piece_digests(spark, rows, library):
 
 
 def test_pieces_of_random_texts(library, monkeypatch):
-    monkeypatch.setattr(pieces, "REMEMBERED", 1000)
+    remembered = 1000
     monkeypatch.setattr(pieces, "LONG", 12)
     pick = np.random.default_rng(5)
     parts = np.array([*" ▁\n\tabcdeinghort019.,'é漢😀ß", "the ", "  ", "<s>", "ing", "tion"], object)
     texts = ["".join(pick.choice(parts, pick.integers(0, 60))) for _ in range(3000)]
-    encoder = pieces.PieceEncoder(pieces.load_model(pieces.model_path(None)))
+    encoder = pieces.PieceEncoder(pieces.load_model(pieces.model_path(None)), remembered)
     for ids, text in zip(encoder.encode_all(texts), texts, strict=True):
         expected = library[1].encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == expected
