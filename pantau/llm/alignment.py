@@ -25,7 +25,7 @@ from pantau.session import new_work_folder
 #: Id pairs whose counts every task may hold; the others are joined by a shuffle.
 COMMON_PAIRS = 500_000
 #: Bytes of words and ids that a task remembers for each tokenizer.
-REMEMBERED = 24 << 20
+REMEMBERED = 40 << 20
 SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, "
           "groups_sha256 string, links array<long>")
 
