@@ -174,7 +174,7 @@ def read_current_snapshot(store: TableStore) -> DataFrame:
 
 
 def maintain_current_snapshot(lines: DataFrame, fetches: DataFrame, store: TableStore,
-                              checkpoint: str, 
+                              checkpoint: str,
                               available_now: bool = True):
     """Start the query that keeps ``current_snapshot`` in ``store`` up to date."""
     judged = judge_lines(lines)
@@ -235,7 +235,7 @@ def _merge_batch_totals(store: TableStore, batch: DataFrame, tag: str) -> None:
 
 
 def maintain_current_totals(lines: DataFrame, fetches: DataFrame, store: TableStore,
-                            checkpoint: str, 
+                            checkpoint: str,
                             available_now: bool = True):
     """Start the query that keeps ``current_totals`` in ``store`` up to date."""
     judged = judge_lines(lines)
