@@ -11,10 +11,13 @@ of its links are the usual ones for their B token.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +27,6 @@ from pantau.session import new_work_folder
 
 #: Id pairs whose counts every task may hold; the others are joined by a shuffle.
 COMMON_PAIRS = 500_000
-#: Bytes of words and ids that a task remembers for each tokenizer.
-REMEMBERED = 40 << 20
 SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, "
           "groups_sha256 string, links array<long>")
 
@@ -40,31 +41,58 @@ def decimal_table(sizes: tuple[int, int]) -> np.ndarray:
                      for mark in marks for i in range(size)])
 
 
+def byte_level_encoding(vocabulary: dict) -> tiktoken.Encoding:
+    """The public encoder for a loaded byte-level vocabulary; special tokens are plain text.
+
+    It merges by token id, so ids must rise in the order of the merges.
+    """
+    made = [token for _, _, token in vocabulary["pairs"]]
+    if made != sorted(made):
+        raise ValueError("the ids of the vocabulary do not follow its merges")
+    special = set(vocabulary["special"].values())
+    ranks = {token: i for i, token in vocabulary["tokens"].items() if i not in special}
+    return tiktoken.Encoding("byte-level", pat_str=bpe.WORD_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={})
+
+
 class Aligner:
-    """Groups and links of the tokens that two encoders give for the same texts."""
+    """Groups and links of the tokens that two tokenizers give for the same texts."""
 
     def __init__(self, vocabulary: dict, model: dict):
-        self.first = bpe.Encoder(vocabulary | {"special": {}}, REMEMBERED)
-        self.second = pieces.PieceEncoder(model, REMEMBERED)
-        first = self.first.spelled
-        spelled = [first.get(i, b"") for i in range(max(first) + 1)], self.second.spelled
+        self.vocabulary = vocabulary | {"special": {}}
+        self.first = byte_level_encoding(vocabulary)
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=model["file"])
+        first = vocabulary["tokens"]
+        spelled = [first.get(i, b"") for i in range(max(first) + 1)], model["spelled"]
         self.widths = tuple(np.array([len(t) for t in side]) for side in spelled)
         self.sizes = tuple(map(len, spelled))
         self.decimals = decimal_table(self.sizes)
         self.digits = np.char.str_len(self.decimals)
 
+    @cached_property
+    def patient(self) -> bpe.Encoder:
+        return bpe.Encoder(self.vocabulary)
+
+    def first_ids(self, text: str) -> np.ndarray:
+        """Ids of A for one text, after a space unless it is empty."""
+        text = " " + text if text else ""
+        try:
+            return self.first.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            # The public encoder's pattern search gives up on a million spaces in a row.
+            return np.frombuffer(self.patient.encode(text), "<u4")
+
     def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of A and B for all texts and how many each text has of either.
 
         A text whose tokens would not spell a space and the text has none. A byte-level
         vocabulary always spells it.
         """
-        texts = [text if self.second.keeps(text) else "" for text in texts]
-        found = (list(self.first.encode_all([" " + text if text else "" for text in texts])),
-                 list(self.second.encode_all(texts)))
-        a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in found)
-        n_a, n_b = (np.array([len(ids) // 4 for ids in side]) for side in found)
-        return a, b, n_a, n_b
+        texts = [text if pieces.keeps_bytes(text) else "" for text in texts]
+        first = [self.first_ids(text) for text in texts]
+        second = [np.array(self.second.encode(text), np.int64) for text in texts]
+        return (np.concatenate(first).astype(np.int64), np.concatenate(second),
+                *(np.array([len(ids) for ids in side]) for side in (first, second)))
 
     def align(self, texts: list[str]) -> dict[str, np.ndarray | list]:
         """Columns of SCHEMA after ``doc_id``; ``links`` comes as offsets and values.

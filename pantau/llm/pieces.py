@@ -73,6 +73,11 @@ def load_model(path: str) -> dict:
             "spelled": spelled, "begin": trainer.bos_id, "end": trainer.eos_id, "file": data}
 
 
+def keeps_bytes(text: str) -> bool:
+    """Whether pieces spell ``text`` byte by byte; only the mark for a space gets lost."""
+    return SPACE not in text
+
+
 class PieceEncoder:
     """Encodes texts to packed ids (little-endian, 32 bits each) and back."""
 
@@ -112,10 +117,6 @@ class PieceEncoder:
                 ids = b"".join(map(self.known.__getitem__, words))
                 yield ids.join(self.edges) if edges else ids
 
-    def keeps(self, text: str) -> bool:
-        """Whether the pieces spell a text byte by byte: its only space is the plain one."""
-        return SPACE not in text
-
     def decode(self, ids: bytes | None) -> str:
         """Text of the packed ids of a text, without the space that encoding adds in front.
 

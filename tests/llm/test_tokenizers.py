@@ -133,6 +133,15 @@ def test_alignment_equals_a_plain_comparison(spark, rows, library, monkeypatch,
     assert as_set(got) == plain_alignment(short, library)
 
 
+def test_alignment_of_a_text_with_a_million_spaces(library):
+    aligner = alignment.Aligner(bpe.load_vocabulary(bpe.vocabulary_path(None)),
+                                pieces.load_model(pieces.model_path(None)))
+    text = " " * 1_200_000 + "end"
+    a, b, *_ = aligner.tokens([text])
+    assert b.tolist() == library[1].encode(text)
+    assert aligner.widths[0][a].sum() == aligner.widths[1][b].sum() == len(text) + 1
+
+
 def test_alignment_without_tokens(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert alignment.align_documents(nothing).count() == 0
