@@ -207,4 +207,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text")
     leaks = (leaked_items(docs.select(key.alias("doc_id"), "text"), benchmark)
              .select(F.col("doc_id").alias("leaked_key")).distinct())
-    return docs.join(leaks, key == F.col("leaked_key"), "left_anti").select(*docs.columns)
+    return docs.join(leaks, key == leaks["leaked_key"], "left_anti").select(*docs.columns)

@@ -11,7 +11,8 @@ decided content, those of the page as decided boilerplate.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -58,6 +59,14 @@ SIDE_NAMES = re.compile(
 #: How sure an element lies beside the article: by its name, which a wrapper can have too, or its tag.
 NAMED, CERTAIN = 1, 2
 
+#: Open tags that a start tag ends, and the tags that keep them apart from it. Any
+#: block-level tag also ends an open paragraph.
+ENDED = {
+    "li": ({"li"}, {"ul", "ol", "menu", "dir"}),
+    "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"table"}), "option": ({"option"}, {"select"}),
+}
 LINK_SHARE = 0.5
 STOP_SHARE = 0.15
 LONG_BLOCK = 60
@@ -91,6 +100,7 @@ class PageBlocks(HTMLParser):
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [_Open("", False, 0, 0, 0)]
+        self.depth: Counter[str] = Counter()
         self.parts: list[str] = []
         self.links = self.anchors = self.articles = self.forms = 0
 
@@ -101,8 +111,10 @@ class PageBlocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID_TAGS:
             return
-        if tag == "p" and self.open[-1].tag == "p":
-            self.open.pop()
+        if tag in BLOCK_TAGS:
+            self.end_open({"p"}, BLOCK_TAGS)
+        if tag in ENDED:
+            self.end_open(*ENDED[tag])
         top, article = self.open[-1], self.open[-1].article
         if tag in ARTICLE_TAGS and not article:
             self.articles += 1
@@ -125,6 +137,7 @@ class PageBlocks(HTMLParser):
         self.anchors += tag == "a"
         if tag in BLOCK_TAGS or tag in SILENT_TAGS or side != top.side:
             self.open.append(_Open(tag, top.silent or tag in SILENT_TAGS, side, article, form))
+            self.depth[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -136,11 +149,21 @@ class PageBlocks(HTMLParser):
             self.end_block()
         if tag == "a":
             self.anchors = max(0, self.anchors - 1)
+        self.end_open({tag}, () if tag in ("html", "body") else ARTICLE_TAGS)
+
+    def end_open(self, tags: set[str], edges: Collection[str]) -> None:
+        """End the innermost open one of ``tags`` and all inside it, unless an edge lies between.
+
+        Tags that are not open cost nothing, so stray ones are cheap at any depth.
+        """
+        if not any(map(self.depth.__getitem__, tags)):
+            return
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
+            if self.open[i].tag in tags:
+                self.depth.subtract(part.tag for part in self.open[i:])
                 del self.open[i:]
                 break
-            if tag not in ("html", "body") and self.open[i].tag in ARTICLE_TAGS:
+            if self.open[i].tag in edges:
                 break
 
     def handle_data(self, data: str) -> None:

@@ -163,12 +163,13 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS,
             .agg(F.bool_or(stays).alias("stays"), F.count("*").alias("n"))
             .withColumn("copies", F.sum("n").over(Window.partitionBy("kept_id")))
             .where("stays").checkpoint())
-    single = docs.join(keep.where("copies = 1"), docs["doc_id"].eqNullSafe(F.col("kept_id")),
-                       "left_semi")
+    # Columns are named by their table, as ``docs`` may have any names.
+    same_id = docs["doc_id"].eqNullSafe(keep["kept_id"])
+    single = docs.join(keep.where("copies = 1"), same_id, "left_semi")
     repeated = keep.where("copies > 1")
     if repeated.isEmpty():
         return single
-    several = docs.join(repeated, docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    several = docs.join(repeated, same_id, "left_semi")
     prints = fingerprint_column(F.col("text"), shingle)
     packed = several.select(F.struct(*[several[c] for c in docs.columns]).alias("row"),
                             several["doc_id"].alias("kept_id"), prints.alias("kept_fp"))

@@ -147,6 +147,24 @@ def test_main_text_survives_wrappers(wrapper, inner):
     assert html_text.main_text(page) == story
 
 
+@pytest.mark.parametrize("page", [
+    "<p class='notice'>Old notice<div>{}</div>", "<ul><li class='ad'>Buy this now<li>{}</ul>",
+    "<table><tr><td class='promo'>Offer<td>{}</table>", "<dl><dt class='ad'>Offer<dd>{}</dl>"])
+def test_unclosed_tags_end_where_the_next_one_starts(page):
+    sentence = "The river carried the old mill away, and nobody in the village was surprised by it."
+    assert html_text.main_text(f"<article>{page.format(sentence)}</article>") == sentence
+
+
+def test_columns_of_any_name_pass_the_stages_that_drop_documents(spark):
+    names = ["kept_id", "kept_fp", "copies", "stays", "leaked_key", "n", "row"]
+    rows = [(i, prose(i), *names) for i in (1, 2, 3)] + [(2, prose(9), *names), (4, prose(1), *names)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    items = spark.createDataFrame([(1, prose(3))], "item_id long, text string")
+    kept = decontamination.drop_contaminated(simhash.drop_near_duplicates(docs), items)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(rows[:2] + rows[3:4])
+
+
 def test_context_trees_cost_what_the_definition_says():
     keys = np.concatenate(list(language.gram_keys("abracadabra")))
     grams, n = np.unique(keys, return_counts=True)
