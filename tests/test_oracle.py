@@ -13,7 +13,7 @@ from pantau.jobs import dashboard as dashboard_jobs
 from pantau.jobs import flags as flag_jobs
 from pantau.jobs import history as history_jobs
 from pantau.operators.join import DuplicateKeyError
-from pantau.plans import charts, dashboard, feed, quality
+from pantau.plans import charts, dashboard, feed, quality, trends
 from tests.helpers import assert_matches_sql
 
 REPORTS = [
@@ -46,6 +46,9 @@ REPORTS = [
     (dashboard.lender_portfolio, dashboard.LENDER_PORTFOLIO_SQL),
     (dashboard.monthly_trend, dashboard.MONTHLY_TREND_SQL),
     (dashboard.outstanding_by_province, dashboard.OUTSTANDING_BY_PROVINCE_SQL),
+    (trends.balances_by_run_date, trends.BALANCES_BY_RUN_DATE_SQL),
+    (trends.rolling_year_by_province, trends.ROLLING_YEAR_BY_PROVINCE_SQL),
+    (trends.drilldown_totals, trends.DRILLDOWN_TOTALS_SQL),
     (quality.category_variants, quality.CATEGORY_VARIANTS_SQL),
     (quality.fact_null_profile, quality.FACT_NULL_PROFILE_SQL),
     (quality.yearly_totals_by_source, quality.YEARLY_TOTALS_BY_SOURCE_SQL),
