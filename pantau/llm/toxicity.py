@@ -2,9 +2,9 @@
 
 Character 4- and 5-grams of the lower-cased text are hashed into buckets and
 counted once per document. Each bucket is scaled by its naive Bayes log-count
-ratio (how much more often toxic documents hold it than clean ones), each document's
-scaled features are brought to length 1, and a logistic regression is fitted over
-them. Every whole text is then scored in one pass.
+ratio (how much more often toxic documents hold it than clean ones), which is 0 where
+chance explains the difference. A logistic regression is fitted over the scaled
+features. Every whole text is then scored in one pass.
 """
 
 from __future__ import annotations
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from pantau.llm.common import bounded_sample, id_remainder, read_table
 from pantau.llm.linear import fit_weights, sigmoid
 
-BITS = 18
+BITS = 20
 BUCKETS = 1 << BITS
 #: Documents of each class that the classifier is fitted on, at most.
 SAMPLE_PER_CLASS = 4000
 BLOCK = 1 << 20
 FOLDS = 5
-SMOOTHING = 30.0
+SMOOTHING = 3.0
+#: Standard deviations by which a bucket's toxic documents must differ from the number expected.
+CERTAINTY = 4.5
 
 
 def gram_buckets(text: str | None, mark: np.ndarray) -> np.ndarray:
@@ -57,16 +59,15 @@ def gram_buckets(text: str | None, mark: np.ndarray) -> np.ndarray:
 def log_count_ratio(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     """Naive Bayes log-count ratio of each bucket from its document counts.
 
-    Counts are set against those expected at the toxic ``share`` of documents,
-    both smoothed, so that a bucket seen in few documents stays near 0.
+    Counts are set against those expected at the toxic ``share`` of documents, both
+    smoothed. The ratio is 0 unless the toxic count is ``CERTAINTY`` standard deviations
+    from the expected one, so the many buckets without a signal don't drown the others.
     """
     n = toxic + clean
-    return (np.log((toxic + SMOOTHING) / (n * share + SMOOTHING))
-            - np.log((clean + SMOOTHING) / (n * (1 - share) + SMOOTHING)))
-
-
-def _unit(values: np.ndarray) -> np.ndarray:
-    return values / max(float(np.sqrt((values * values).sum())), 1e-9)
+    ratio = (np.log((toxic + SMOOTHING) / (n * share + SMOOTHING))
+             - np.log((clean + SMOOTHING) / (n * (1 - share) + SMOOTHING)))
+    spread = np.sqrt(n * share * (1 - share))
+    return np.where(np.abs(toxic - n * share) > CERTAINTY * spread, ratio, 0.0)
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ class ToxicityModel:
 
     def score(self, text: str | None, mark: np.ndarray) -> float:
         ids = gram_buckets(text, mark)
-        return sigmoid(self.intercept + float(_unit(self.ratio[ids]) @ self.weights[ids]))
+        return sigmoid(self.intercept + float(self.ratio[ids] @ self.weights[ids]))
 
 
 def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,12 +104,15 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
         ratio = log_count_ratio(toxic, clean, totals[1] / max(totals[0], 1))
         shared = examples.sparkSession.sparkContext.broadcast(ratio)
 
-        @F.pandas_udf("array<float>")
-        def scaled(ids: pd.Series) -> pd.Series:
-            return pd.Series([_unit(shared.value[i]) for i in ids])
+        def scaled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                ids = [i[shared.value[i] != 0] for i in batch["ids"]]
+                yield pd.DataFrame({"ids": ids, "vals": [shared.value[i] for i in ids],
+                                    "target": batch["label"]})
 
         weights, intercept = fit_weights(
-            rows.select("ids", scaled("ids").alias("vals"), F.col("label").alias("target")), BUCKETS)
+            rows.mapInPandas(scaled, "ids array<int>, vals array<float>, target double"),
+            BUCKETS, epochs=20, rate=0.03)
         return ToxicityModel(ratio.astype(np.float32), weights, intercept)
     finally:
         rows.unpersist()
@@ -138,7 +142,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
     learn = bounded_sample(labels.where(id_remainder(F.col("doc_id"), FOLDS) != 0),
                            F.col("label"), SAMPLE_PER_CLASS, F.col("doc_id"))
-    model = fit_toxicity(documents.join(learn, "doc_id").select("text", "label"))
+    model = fit_toxicity(documents.join(F.broadcast(learn), "doc_id").select("text", "label"))
     held_out = F.coalesce(id_remainder(F.col("doc_id"), FOLDS) == 0, F.lit(False))
     scored = documents.select("doc_id", held_out.alias("held_out"),
                               toxicity_score(F.col("text"), model, spark).alias("score"))
