@@ -6,7 +6,8 @@ are hashed, once more with their names kept for text in capitals, and joined wit
 the benchmark; a document that holds at least
 80 % of an item's windows is a candidate. The placeholders of the item's best occurrence
 are then compared with the item's: the same value in the item must stand for the same
-value in the document.
+value in the document. Items under five words are found where all their words stand
+together as written.
 """
 
 from __future__ import annotations
@@ -157,14 +158,45 @@ def best_occurrence(hits: DataFrame) -> DataFrame:
             .select(*pair, "at", "hit.*"))
 
 
+def _phrases(words: str, n: int) -> Column:
+    """Every run of ``n`` words of array ``words``, joined by spaces."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - n + 1, F.lit(0)))
+    return F.transform(starts, lambda w, i: F.array_join(F.slice(words, i + 1, n), " "))
+
+
+def short_items_found(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Pairs of ``doc_id`` and ``item_id`` for items of one to four words.
+
+    Their words must follow each other in the document, in any case and punctuation.
+    None if there are no such items, so that documents are not read in vain. Texts without
+    words are never found.
+    """
+    def plain(rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(key, template_words(F.col("text"))[0].alias("words"))
+
+    items = (plain(benchmark.where("item_id IS NOT NULL"), "item_id")
+             .where((F.size("words") < WINDOW) & (F.get("words", F.lit(0)) != ""))
+             .select("item_id", F.size("words").alias("n"), F.array_join("words", " ")
+                     .alias("phrase")).distinct())
+    sizes = {n: count for n, count in items.groupBy("n").count().collect()}
+    if not sizes:
+        return None
+    phrases = F.flatten(F.array(*[_phrases("words", n) for n in sorted(sizes)]))
+    known = F.broadcast(items) if sum(sizes.values()) <= BROADCAST_WINDOWS else items
+    return (plain(docs.where("doc_id IS NOT NULL"), "doc_id")
+            .select("doc_id", F.explode(F.array_distinct(phrases)).alias("phrase"))
+            .join(known, "phrase").select("doc_id", "item_id").distinct())
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and benchmark items that they hold.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
     Returns ``doc_id``, ``item_id``, ``similarity`` (share of the item's distinct
     windows found in the document) and ``consistency`` (share of placeholders filled
-    as elsewhere in the item's best occurrence; 1 without placeholders). Items under five
-    words have no window and are never found; rows with a NULL id are left out.
+    as elsewhere in the item's best occurrence; 1 without placeholders). Both are 1 for
+    items under five words, which have no window and must stand in the document as a whole.
+    Rows with a NULL id are left out.
     """
     items = item_hashes(benchmark.where("item_id IS NOT NULL")).checkpoint()
     small = items.count() <= BROADCAST_WINDOWS
@@ -188,10 +220,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     "asked", "given", "filled", "wordless")
             .dropDuplicates(["doc_id", "item_id", "at", "shift"]).checkpoint())
     consistent = _consistency(best_occurrence(hits), "doc_id", "item_id")
-    return (candidates.join(consistent, ["doc_id", "item_id"], "left")
-            .select("doc_id", "item_id", "similarity",
-                    F.coalesce("consistency", F.lit(1.0)).alias("consistency"))
-            .where(F.col("consistency") >= SIMILARITY))
+    leaks = (candidates.join(consistent, ["doc_id", "item_id"], "left")
+             .select("doc_id", "item_id", "similarity",
+                     F.coalesce("consistency", F.lit(1.0)).alias("consistency"))
+             .where(F.col("consistency") >= SIMILARITY))
+    short = short_items_found(docs, benchmark)
+    return leaks if short is None else leaks.union(
+        short.select("doc_id", "item_id", F.lit(1.0), F.lit(1.0)))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

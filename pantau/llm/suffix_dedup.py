@@ -7,8 +7,9 @@ so the work goes in four steps over chunks of whole texts:
 1. Each 50-byte string is represented by the smallest hash among its 16-byte
    substrings, so equal strings share an anchor. Chunks send the anchors' hashes.
 2. Anchors found in one document only are dropped: no string there can repeat.
-3. For the others, chunks sort the suffixes that start at anchors, front-code them
-   (each keeps only what differs from the one before), and exchange these runs. A
+3. For the others, chunks sort the suffixes that start at anchors. Of equal ones only
+   the smallest id's go on; the rest repeat it and are marked at once. Chunks front-code
+   the suffixes (each keeps only what differs from the one before) and exchange these runs. A
    loser tree merges the runs and never compares a prefix again that it knows.
 4. Lengths of common prefixes tell which strings are equal; all but those of the
    smallest id are cut out of the texts.
@@ -165,7 +166,10 @@ def send_runs(chunk: int, ids: np.ndarray, texts: list[bytes], marks: dict[int,
     """Front-coded sorted runs, one per bucket, of the suffixes at repeated anchors.
 
     A suffix holds the 50 bytes from the anchor on, then the 34 before it backwards;
-    bytes outside the strings that the anchor represents are zero.
+    bytes outside the strings that the anchor represents are zero. Suffixes that a text
+    with a smaller id in the chunk holds as well are not sent: the strings they stand for
+    are repeats, and their ``spans`` come in a row of the chunk's own bucket, numbered
+    from ``buckets`` on. So a passage in many texts costs each chunk one suffix an anchor.
     """
     anchors = find_anchors(texts)
     keys = hash_keys(anchors.hashes, buckets)
@@ -182,7 +186,7 @@ def send_runs(chunk: int, ids: np.ndarray, texts: list[bytes], marks: dict[int,
     bucket = (keys[chosen] >> np.uint64(32)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     chosen, bucket = chosen[order], bucket[order]
-    rows = []
+    rows, late = [], []
     edges = np.flatnonzero(np.diff(bucket, prepend=-1))
     for start, end in zip(edges.tolist(), [*edges[1:].tolist(), len(bucket)]):
         part = chosen[start:end]
@@ -192,18 +196,34 @@ def send_runs(chunk: int, ids: np.ndarray, texts: list[bytes], marks: dict[int,
         suffixes = np.ascontiguousarray(data[at[:, None] + places])
         suffixes[:, :LENGTH][np.arange(LENGTH) >= LENGTH - back[1][:, None]] = 0
         suffixes[:, LENGTH:][np.arange(SLIDE) >= back[0][:, None]] = 0
-        order = np.argsort(suffixes.view(f"S{WIDTH}").ravel())
+        # Stable sorts keep equal suffixes in the order of the texts, which is that of ids.
+        order = np.lexsort(back)
+        order = order[np.argsort(suffixes[order].view(f"S{WIDTH}").ravel(), kind="stable")]
         part, suffixes, back = part[order], suffixes[order], back[:, order]
         known = np.zeros(len(part), np.uint8)
         differ = suffixes[1:] != suffixes[:-1]
         known[1:] = np.where(differ.any(axis=1), differ.argmax(axis=1), WIDTH)
+        fresh = (known < WIDTH) | (np.diff(back, axis=1, prepend=-1) != 0).any(axis=0)
+        owner = ids[anchors.text[part]]
+        sent = owner == owner[fresh][np.cumsum(fresh) - 1]
+        late.append(part[~sent])
+        # What is left out equals the suffix before it, so the known lengths still hold.
+        part, suffixes, back, known = part[sent], suffixes[sent], back[:, sent], known[sent]
         fresh = np.arange(WIDTH) >= known[:, None]
         rows.append((int(bucket[start]), chunk, known.tobytes(), suffixes[fresh].tobytes(),
                      ids[anchors.text[part]].astype("<i8").tobytes(),
                      np.stack((anchors.text[part], anchors.at[part])).astype("<i4").tobytes(),
-                     back.astype(np.uint8).tobytes()))
+                     back.astype(np.uint8).tobytes(), None))
+    if any(len(part) for part in late):
+        repeats = np.sort(np.concatenate(late))
+        text, first = anchors.text[repeats], anchors.first[repeats]
+        end = anchors.last[repeats] + LENGTH
+        new = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1])
+                                             | (first[1:] > end[:-1]))))
+        spans = np.stack((text[new], first[new], end[np.append(new[1:], len(end)) - 1]))
+        rows.append((buckets + chunk, chunk, *[None] * 5, spans.astype("<i4").tobytes()))
     return pd.DataFrame(rows, columns=["bucket", "chunk", "known", "fresh", "ids", "places",
-                                       "back"])
+                                       "back", "spans"])
 
 
 def read_run(known: bytes, fresh: bytes) -> Iterator[tuple[int, bytes]]:
@@ -387,6 +407,8 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None,
         return sent.assign(**{c: pack_all(sent[c]) for c in CODED})
 
     def merge(bucket: pd.DataFrame) -> pd.DataFrame:
+        if bucket["bucket"].iloc[0] >= chunks:
+            return bucket[["chunk", "spans"]]
         return find_repeats(bucket.assign(**{c: unpack_all(bucket[c]) for c in CODED}))
 
     def cut(chunk: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
@@ -401,7 +423,7 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None,
         mark_repeated, "chunk long, bucket long, marks binary")
     suffixes = texts.groupBy("chunk").cogroup(marked.groupBy("chunk")).applyInPandas(
         runs, "bucket long, chunk long, known binary, fresh binary, ids binary, places binary, "
-              "back binary")
+              "back binary, spans binary")
     spans = suffixes.groupBy("bucket").applyInPandas(merge, "chunk long, spans binary")
     cleaned = (texts.groupBy("chunk").cogroup(spans.groupBy("chunk"))
                .applyInPandas(cut, "id long, digest string, kept binary, n_spans long")

@@ -88,6 +88,46 @@ def test_passages_seen_under_a_smaller_id_are_cut(docs, odd_rows, nothing, monke
     assert suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_passages_equal_a_search_for_every_string(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", 6_000)
+    draw = random.Random(7)
+    shared = [prose(s, 30) for s in range(3)] + ["-" * 90, "ab" * 60, "\0" * 70]
+    rows = []
+    for i in range(90):
+        parts = [prose(100 + i, 12), draw.choice(shared), prose(300 + i, 6), draw.choice(shared)]
+        rows.append((draw.choice([i, i, 5]), "".join(parts[:draw.randint(1, 4)])))
+    first: dict[str, int] = {}
+    for i, text in rows:
+        for at in range(len(text) - 49):
+            first[text[at:at + 50]] = min(i, first.get(text[at:at + 50], i))
+    expected = []
+    for i, text in rows:
+        gone = [False] * len(text)
+        for at in range(len(text) - 49):
+            if first[text[at:at + 50]] < i:
+                gone[at:at + 50] = [True] * 50
+        runs = sum(g and not before for g, before in zip(gone, [False, *gone]))
+        expected.append((i, len(text), runs, "".join(c for c, g in zip(text, gone) if not g)))
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"),
+                                      kept=lambda kept: kept).collect()
+    assert sorted((r["doc_id"], r["n_bytes"], r["n_spans"], r["kept"].decode())
+                  for r in got) == sorted(expected)
+
+
+def test_a_chunk_sends_a_common_passage_once():
+    def sent(copies: int) -> int:
+        texts = [f"{i:050d}{passage}{i:050d}".encode() for i in range(copies)]
+        hashes = suffix_dedup.send_hashes(0, texts, 1)
+        marks = suffix_dedup.mark_repeated(hashes)
+        runs = suffix_dedup.send_runs(0, np.arange(copies), texts,
+                                      dict(zip(marks["bucket"], marks["marks"])), 1)
+        return sum(len(known) for known in runs["known"] if known)
+
+    passage = prose(1, 2000)
+    # A further copy adds the few suffixes at its edges, whose surroundings are its own.
+    assert sent(200) - sent(2) < 5 * 198 < 2 * sent(2)
+
+
 def test_runs_merge_in_order_with_their_shared_lengths():
     pick = random.Random(0)
     runs = [sorted(bytes(pick.choices(b"ab", k=6)) for _ in range(pick.randint(0, 9)))
@@ -259,6 +299,17 @@ def test_names_that_start_sentences_may_change(spark):
     assert [(r["doc_id"], r["similarity"], r["consistency"]) for r in found] == [(1, 1.0, 1.0)]
 
 
+def test_short_items_are_found_where_all_their_words_stand_together(spark):
+    texts = spark.createDataFrame([
+        (1, "They asked: name the Capital, and left."), (2, "Name a capital of the north"),
+        (3, "name the capital"), (4, None), (5, ""), (6, "the capital name")],
+        "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Name the capital!"), (2, None), (3, " ?")],
+                                  "item_id long, text string")
+    found = decontamination.leaked_items(texts, items).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0, 1.0), (3, 1, 1.0, 1.0)]
+
+
 def test_leaks_without_an_id_are_dropped(spark):
     item = "what did the old miller carry over 5 km to the river on that winter morning"
     bench = spark.createDataFrame([(1, item)], "item_id long, text string")
