@@ -49,12 +49,18 @@ def data_size(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["b"] or 0)
 
 
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+             max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df``, when measured, is small enough to broadcast in rows and in bytes."""
+    rows, size = data_size(df)
+    return rows <= max_rows and size <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                        max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only after measuring that it is small enough,
     in rows and in bytes; otherwise leave the join strategy to Spark."""
-    rows, size = data_size(df)
-    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame,

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from pantau.functions.scalar import ALL_YEARS, as_of_timestamp, year_label
 from pantau.operators.filters import filter_year
-from pantau.operators.join import null_safe_condition
+from pantau.operators.join import is_small, null_safe_condition
 from pantau.plans.breakdown import source_partials
 from pantau.schemas import (CHART_DIMENSIONS, FACT_COLUMNS, FACT_TEXT_COLUMNS, FACT_TYPES,
                             MONEY_SUM)
@@ -38,13 +38,18 @@ def _stacked_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(pairs.alias("p")).select("p.type", "p.nama")
 
 
-def category_variants_plan(facts: Facts, columns=VARIANT_COLUMNS) -> DataFrame:
-    """Raw values whose trimmed, lower-cased form is shared by another raw value."""
+def _variant_counts(facts: Facts, columns: list[str]) -> DataFrame:
+    """Rows per column (``type``) and raw value, with the value's trimmed, lower-cased form."""
     long = _stacked_values(facts.history, columns).unionByName(
         _stacked_values(facts.current, columns))
-    counts = (long.where(F.col("nama").isNotNull())
-              .groupBy("type", "nama").agg(F.count(F.lit(1)).alias("rows"))
-              .withColumn("folded", F.lower(F.regexp_replace("nama", r"(?U)^\s+|\s+$", ""))))
+    return (long.where(F.col("nama").isNotNull())
+            .groupBy("type", "nama").agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("folded", F.lower(F.regexp_replace("nama", r"(?U)^\s+|\s+$", ""))))
+
+
+def category_variants_plan(facts: Facts, columns=VARIANT_COLUMNS) -> DataFrame:
+    """Raw values whose trimmed, lower-cased form is shared by another raw value."""
+    counts = _variant_counts(facts, columns)
     # Raw values per folded form, counted with a window over the small
     # per-value frame, so the fact scans are not split into two branches.
     per_form = Window.partitionBy("type", "folded")
@@ -57,6 +62,31 @@ def category_variants(spark: SparkSession, root: str) -> DataFrame:
     return category_variants_plan(load_facts(spark, root))
 
 
+def unify_category_spelling_plan(facts: Facts, columns=VARIANT_COLUMNS) -> DataFrame:
+    """Fact rows of both tables in which variants of a category have one spelling.
+
+    The spelling found in most rows wins, on a tie the smallest by code point. Only values
+    that change are looked up: a short list, broadcast after its size is measured.
+    """
+    counts = _variant_counts(facts, columns)
+    per_form = Window.partitionBy("type", "folded").orderBy(F.desc("rows"), "nama")
+    changes = (counts.withColumn("usual", F.first("nama").over(per_form))
+               .where(F.col("nama") != F.col("usual")).select("type", "nama", "usual").checkpoint())
+    small = is_small(changes)
+    frames = [df.select(F.lit(src).alias("src"), *FACT_COLUMNS) for src, df in facts.sources()]
+    rows = frames[0].unionByName(frames[1])
+    for c in [r["type"] for r in changes.select("type").distinct().collect()]:
+        change = changes.where(F.col("type") == c).select(F.col("nama").alias("raw"), "usual")
+        rows = (rows.join(F.broadcast(change) if small else change, F.col(c) == F.col("raw"), "left")
+                .withColumn(c, F.coalesce("usual", c)).drop("raw", "usual"))
+    return rows
+
+
+def unify_category_spelling(spark: SparkSession, root: str) -> DataFrame:
+    """All fact rows, with category values that differ by case or outer spaces made equal."""
+    return unify_category_spelling_plan(load_facts(spark, root))
+
+
 def fact_null_profile_plan(facts: Facts) -> DataFrame:
     """Rows, NULLs and exactly-empty texts per table and column; one scan each."""
     frames = []

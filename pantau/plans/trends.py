@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -12,6 +15,9 @@ from pantau.sources.feed import (POSITION, judge_lines, lines_of, newest_fetch_p
                                  typed_fact_columns)
 from pantau.sources.tables import Facts, load_facts, scan_table
 
+PERCENTILES = [10, 25, 50, 75, 90]
+#: Bins of loan sizes for each factor of e; a bin spans about 3 %.
+BINS_PER_E = 32
 BALANCES = ["debituraktif", "oslpenyaluran", "totalpencairan", "oslpembiayaan"]
 DRILLDOWNS = {"period": ["tahun", "bulan"], "region": ["provinsi", "kabkota"],
               "sector": ["groupsektor", "sektor"]}
@@ -157,6 +163,62 @@ def feed_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
                                       scan_table(spark, root, "feed_records", balanced=True))
 
 
+def loan_size_spread_plan(facts: Facts) -> DataFrame:
+    """Borrowers and percentiles of their loan sizes per lender and month.
+
+    A fact row stands for ``debitur`` loans of equal size. Loans are counted in bins of
+    rising size first, which tells the bins that hold a percentile; only loans in those are
+    put in order, so no task sorts all loans of a large lender. The percentiles are exact.
+    """
+    keys, bin_keys = ["penyalur", "tahun", "bulan"], ["penyalur", "tahun", "bulan", "bin"]
+    rows = [f.where("debitur > 0 AND penyaluran IS NOT NULL").select(
+        *keys, (F.col("penyaluran").cast("double") / F.col("debitur")).alias("size"), "debitur")
+        for f in facts.frames()]
+    scale = F.signum("size") * F.log1p(F.abs("size"))
+    sizes = (rows[0].unionByName(rows[1]).groupBy(*keys, "size").agg(F.sum("debitur").alias("n"))
+             .withColumn("bin", F.floor(scale * BINS_PER_E)))
+    lender = Window.partitionBy(*keys)
+    bins = (sizes.groupBy(*bin_keys).agg(F.sum("n").alias("held"))
+            .withColumns({"borrowers": F.sum("held").over(lender),
+                          "upto": F.sum("held").over(lender.orderBy("bin"))})
+            .withColumn("below", F.col("upto") - F.col("held")))
+
+    def reaches(count: str, percent: int) -> Column:
+        return F.col(count) * 100 >= F.col("borrowers") * percent
+
+    wanted = [reaches("upto", p) & ~reaches("below", p) for p in PERCENTILES]
+    bins = bins.where(reduce(or_, wanted)).select(
+        *[F.col(k).alias(f"bin_{k}") for k in bin_keys], "borrowers", "below")
+    match = reduce(and_, [F.col(k).eqNullSafe(F.col(f"bin_{k}")) for k in bin_keys])
+    ordered = sizes.join(bins, match).withColumn("reached", F.col("below") + F.sum("n").over(
+        Window.partitionBy(*bin_keys).orderBy("size")))
+    return ordered.groupBy(*keys).agg(F.max("borrowers").alias("borrowers"), *[
+        F.min(F.when(reaches("reached", p), F.col("size"))).alias(f"p{p}") for p in PERCENTILES])
+
+
+def loan_size_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of loan sizes per lender and month: does a lender still serve small borrowers?"""
+    return loan_size_spread_plan(load_facts(spark, root))
+
+
+LOAN_SIZE_SPREAD_SQL = """
+WITH loans AS (
+    SELECT penyalur, tahun, bulan, debitur, penyaluran::DOUBLE / debitur AS size
+    FROM (SELECT * FROM disbursements_history UNION ALL BY NAME SELECT * FROM disbursements_current)
+    WHERE debitur > 0 AND penyaluran IS NOT NULL),
+ranked AS (
+    SELECT *, SUM(debitur) OVER (PARTITION BY penyalur, tahun, bulan ORDER BY size) AS reached,
+           SUM(debitur) OVER (PARTITION BY penyalur, tahun, bulan) AS total
+    FROM loans)
+SELECT penyalur, tahun, bulan, SUM(debitur)::BIGINT AS borrowers,
+       MIN(size) FILTER (reached * 100 >= total * 10) AS p10,
+       MIN(size) FILTER (reached * 100 >= total * 25) AS p25,
+       MIN(size) FILTER (reached * 100 >= total * 50) AS p50,
+       MIN(size) FILTER (reached * 100 >= total * 75) AS p75,
+       MIN(size) FILTER (reached * 100 >= total * 90) AS p90
+FROM ranked GROUP BY penyalur, tahun, bulan
+"""
+
 BALANCES_BY_RUN_DATE_SQL = """
 WITH months AS (
     SELECT penyalur, periode, SUM(debituraktif)::BIGINT AS debituraktif,

@@ -49,6 +49,7 @@ REPORTS = [
     (trends.balances_by_run_date, trends.BALANCES_BY_RUN_DATE_SQL),
     (trends.rolling_year_by_province, trends.ROLLING_YEAR_BY_PROVINCE_SQL),
     (trends.drilldown_totals, trends.DRILLDOWN_TOTALS_SQL),
+    (trends.loan_size_spread, trends.LOAN_SIZE_SPREAD_SQL),
     (quality.category_variants, quality.CATEGORY_VARIANTS_SQL),
     (quality.fact_null_profile, quality.FACT_NULL_PROFILE_SQL),
     (quality.yearly_totals_by_source, quality.YEARLY_TOTALS_BY_SOURCE_SQL),
