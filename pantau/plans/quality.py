@@ -9,7 +9,7 @@ refresh leaves stale. ``*_SQL`` constants state them in plain SQL (run clock
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -26,6 +26,9 @@ from pantau.sources.tables import Facts, load_facts, scan_table
 VARIANT_COLUMNS = ["jk", "usia", "tenor", "jenisakad", "skema", "pembiayaan", "provinsi",
                    "kabkota", "penyalur", "sektor", "groupsektor", "linkage"]
 
+#: Characters in which a misspelt province may differ from its name on the map.
+MAX_EDITS = 2
+
 # Kinds of partial total checked for collisions: the ungrouped total and these.
 COLLISION_COLUMNS = ["jk", "usia", "tenor", "jenisakad", "skema", "pembiayaan", "provinsi"]
 
@@ -38,13 +41,18 @@ def _stacked_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(pairs.alias("p")).select("p.type", "p.nama")
 
 
+def folded(text: Column) -> Column:
+    """``text`` in lower case and without white space at both ends."""
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
+
+
 def _variant_counts(facts: Facts, columns: list[str]) -> DataFrame:
     """Rows per column (``type``) and raw value, with the value's trimmed, lower-cased form."""
     long = _stacked_values(facts.history, columns).unionByName(
         _stacked_values(facts.current, columns))
     return (long.where(F.col("nama").isNotNull())
             .groupBy("type", "nama").agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("folded", F.lower(F.regexp_replace("nama", r"(?U)^\s+|\s+$", ""))))
+            .withColumn("folded", folded(F.col("nama"))))
 
 
 def category_variants_plan(facts: Facts, columns=VARIANT_COLUMNS) -> DataFrame:
@@ -219,6 +227,60 @@ def unmapped_provinces(spark: SparkSession, root: str) -> DataFrame:
     return sized.join(names, sized["provinsi"] == names["name"], "left_anti")
 
 
+def closest_names(values: DataFrame, names: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """The name nearest to every value, at most ``max_edits`` changed characters away.
+
+    ``values`` has distinct texts ``value``, ``names`` has ``name``; case and outer white
+    space don't count. Returns ``value``, ``match`` and ``edits``, both NULL where no name is
+    near enough; of equally near names the smallest by code point is taken.
+
+    No value meets every name. A name is cut into one piece more than there may be edits,
+    so one piece at least stands unchanged in the value, moved by ``max_edits`` characters
+    at most: those pieces are joined, and only pairs that share one are measured.
+    """
+    pieces = max_edits + 1
+
+    def edge(length: Column, number: Column) -> Column:
+        return F.floor(length * number / pieces).cast("int")
+
+    def piece(text: Column, shift: Column | int = 0) -> Column:
+        start = edge(F.col("length"), F.col("number"))
+        width = edge(F.col("length"), F.col("number") + 1) - start
+        whole = (start + shift >= 0) & (start + shift + width <= F.length(text))
+        return F.when(whole, F.substring(text, start + shift + 1, width))
+
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("number")
+    known = names.where("name IS NOT NULL").select("name").distinct().withColumn(
+        "known", folded(F.col("name")))
+    known = (known.select("*", F.length("known").alias("length"), numbers)
+             .withColumn("piece", piece(F.col("known"))))
+    asked = values.select("value", folded(F.col("value")).alias("asked"))
+    length = F.length("asked")
+    asked_pieces = (
+        asked.select("*", F.explode(F.sequence(F.greatest(length - max_edits, F.lit(0)),
+                                               length + max_edits)).alias("length"))
+        .select("*", numbers)
+        .select("*", F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))).alias("shift"))
+        .select("value", "asked", "length", "number", piece(F.col("asked"), F.col("shift"))
+                .alias("piece")).where("piece IS NOT NULL").distinct())
+    edits = F.levenshtein("asked", "known")
+    best = (asked_pieces.join(known, ["length", "number", "piece"])
+            .select("value", F.struct(edits.alias("edits"), "name").alias("found"))
+            .where(F.col("found.edits") <= max_edits)
+            .groupBy("value").agg(F.min("found").alias("found")))
+    return values.join(best, "value", "left").select(
+        "value", F.col("found.name").alias("match"), F.col("found.edits").alias("edits"))
+
+
+def match_unmapped_provinces(spark: SparkSession, root: str, max_edits: int = MAX_EDITS
+                             ) -> DataFrame:
+    """The coordinate row that each province missing from the map probably means."""
+    unmapped = unmapped_provinces(spark, root).where("provinsi IS NOT NULL")
+    names = scan_table(spark, root, "province_coordinates")
+    return (closest_names(unmapped.select(F.col("provinsi").alias("value")), names, max_edits)
+            .withColumnRenamed("value", "provinsi"))
+
+
 def stale_map_rows(spark: SparkSession, root: str) -> DataFrame:
     """Stored map rows whose province occurs in neither fact table."""
     facts = load_facts(spark, root)

@@ -201,6 +201,92 @@ def loan_size_spread(spark: SparkSession, root: str) -> DataFrame:
     return loan_size_spread_plan(load_facts(spark, root))
 
 
+def forecast_borrowers_plan(facts: Facts, year: int) -> DataFrame:
+    """Borrowers expected per province and month of ``year``, from the years before it.
+
+    The yearly totals of all provinces are carried on along a straight line. That total is
+    dealt out by each province's and each month's share of all past borrowers: single
+    cells are too few and too noisy to have a trend of their own. With one past year its
+    total is repeated. Rows without a month count towards no share, and their province is
+    still listed.
+    """
+    past = [f.where(F.col("tahun") < year).groupBy("provinsi", "tahun", "bulan")
+            .agg(F.sum("debitur").alias("debitur")) for f in facts.frames()]
+    counted = F.when(F.col("bulan").between(1, 12), F.col("debitur"))
+    sums = past[0].unionByName(past[1]).withColumn("debitur", F.coalesce(counted, F.lit(0)))
+    line = F.regr_slope("debitur", "tahun") * year + F.regr_intercept("debitur", "tahun")
+    expected = (sums.groupBy("tahun").agg(F.sum("debitur").alias("debitur"))
+                .agg(F.greatest(F.coalesce(line, F.avg("debitur")), F.lit(0.0))).scalar())
+    total = sums.agg(F.sum("debitur")).scalar()
+    months = (sums.where(F.col("bulan").between(1, 12)).groupBy("bulan")
+              .agg(F.sum("debitur").alias("of_month")).agg(F.map_from_entries(
+                  F.collect_list(F.struct("bulan", "of_month")))).scalar())
+    provinces = (sums.groupBy("provinsi").agg(F.sum("debitur").alias("of_province"))
+                 .withColumns({"expected": expected, "total": total, "months": months})
+                 .select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("bulan")))
+    of_month = F.coalesce(F.try_element_at("months", F.col("bulan")), F.lit(0))
+    share = F.col("of_province") / F.col("total") * (of_month / F.col("total"))
+    return provinces.select(
+        F.lit(year).cast("int").alias("tahun"), "bulan", "provinsi",
+        F.when(F.col("total") > 0, F.col("expected") * share).otherwise(0.0).alias("debitur"))
+
+
+def forecast_borrowers(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """Borrowers to expect next year, as a basis for the new borrower target."""
+    return forecast_borrowers_plan(load_facts(spark, root), year)
+
+
+def replay_run_dates_plan(fetches: DataFrame, records: DataFrame, history: DataFrame,
+                          balances: DataFrame) -> DataFrame:
+    """The headline figures that every nightly run of the feed left on the dashboard.
+
+    A run takes the newest fetch of its date and year. Where that failed or has no good
+    line, the current-year table of the last successful run stays. Lines and balances are
+    summed per fetch and per month first, so the window over all dates, which runs in one
+    task, sees one row a day and one a month.
+    """
+    chosen = (newest_fetch_per_request(fetches.where(F.col("req_year") == F.year("cod")))
+              .where((F.col("attempt_rank") == 1) & F.col("reply").isNull())
+              .select("cod", "fetch_id"))
+    good = judge_lines(lines_of(records, chosen).select(*POSITION, "record")).where("good")
+    sums = [F.sum("debitur").alias("debitur"),
+            F.sum("penyaluran").cast(MONEY_SUM).alias("penyaluran")]
+    loaded = (good.select("fetch_id", *typed_fact_columns()).groupBy("fetch_id").agg(*sums)
+              .join(chosen, "fetch_id").select("cod", F.struct("fetch_id", "debitur", "penyaluran")
+                                               .alias("loaded")))
+    runs = fetches.select("cod").distinct().join(loaded, "cod", "left")
+    months = balances.groupBy(F.col("periode").alias("cod")).agg(
+        *[F.sum(c).alias(c) for c in BALANCES])
+    # Balances without a month come first and so count on every date.
+    by_date = Window.orderBy(F.col("cod").asc_nulls_first())
+    replayed = (runs.withColumn("is_run", F.lit(True))
+                .unionByName(months, allowMissingColumns=True)
+                .select("cod", "is_run", F.last("loaded", ignorenulls=True).over(by_date)
+                        .alias("now"), *[F.sum(c).over(by_date).alias(c) for c in BALANCES])
+                .where("is_run").withColumn("old", history.agg(F.struct(*sums)).scalar()))
+    same = (F.col("old.debitur").eqNullSafe(F.col("now.debitur"))
+            & F.col("old.penyaluran").eqNullSafe(F.col("now.penyaluran")))
+
+    def total(name: str) -> Column:
+        old, now = F.col(f"old.{name}"), F.col(f"now.{name}")
+        both = F.when(same, old).otherwise(F.coalesce(old + now, old, now))
+        return F.when(F.col("now").isNotNull(), both)
+
+    active, *money = BALANCES
+    return replayed.select(
+        "cod", "now.fetch_id", total("debitur").alias("total_debitur"),
+        total("penyaluran").cast(MONEY_SUM).alias("total_penyaluran"),
+        F.col(active).alias("total_debitur_aktif"),
+        *[F.col(c).cast(MONEY_SUM).alias(name) for c, name in zip(
+            money, ["total_penyaluran_osl", "total_pembiayaan", "total_pengembalian"])])
+
+
+def replay_run_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures as the dashboard showed them on each run date."""
+    return replay_run_dates_plan(*[scan_table(spark, root, name) for name in (
+        "feed_fetches", "feed_records", "disbursements_history", "outstanding_balances")])
+
+
 LOAN_SIZE_SPREAD_SQL = """
 WITH loans AS (
     SELECT penyalur, tahun, bulan, debitur, penyaluran::DOUBLE / debitur AS size
