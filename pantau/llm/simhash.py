@@ -6,9 +6,11 @@ fingerprints differ in few bits are linked, and linked texts form a group.
 Comparing all pairs is avoided by cutting fingerprints into a ring of segments.
 If two fingerprints differ in at most ``d`` bits, then some segment starts a
 chain around the ring whose first 1, 2, 3 ... segments differ in at most
-1, 2, 3 ... times ``d / segments`` bits in total. The join looks up chains of two
-segments (the first equal, the second with at most one changed bit), checks the
-whole chain, and only then counts all differing bits.
+1, 2, 3 ... times ``d / segments`` bits in total. The join looks up the beginning of
+such chains, checks the whole chain, and only then counts all differing bits. Two
+segments (the first equal, the second with at most one changed bit) tell a few million
+fingerprints apart. Among more of them ever more agree there by chance, so four segments
+are looked up, with two changed bits at most, and the pairs per fingerprint stay few.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ from pantau.llm.components import connected_components
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
+#: Texts up to which chains of two segments are looked up.
+SHORT_CHAIN_TEXTS = 1 << 25
+LONG_CHAIN = 4
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -70,30 +75,47 @@ def segment_layout(distance: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
-def linked_pairs(prints: DataFrame, distance: int) -> DataFrame:
+def chain_keys(distance: int, length: int) -> tuple[list[Column], list[Column]]:
+    """Keys of ``fp`` for chains of ``length`` segments: as they are, and with one bit changed.
+
+    The second list holds the first one too. Fingerprints linked by a chain share a key if
+    one side has the second list and the other the first, where the chain may have one
+    changed bit, or the second as well, where it may have two.
+    """
+    ring = segment_layout(distance)
+    plain, changed = [], []
+    for start, (low, width) in enumerate(ring):
+        size = sum(ring[(start + i) % len(ring)][1] for i in range(length))
+        turned = F.shiftrightunsigned("fp", low)
+        if low:
+            turned = turned.bitwiseOR(F.shiftleft("fp", 64 - low))
+        # The start in the top bits only parts the chains; wide ones may still meet.
+        key = (turned.bitwiseAND(F.lit(-1 if size == 64 else (1 << size) - 1))
+               .bitwiseXOR(F.lit(start << 57)))
+        plain.append(key)
+        changed += [key, *[key.bitwiseXOR(F.lit(1 << bit if bit < 63 else -1 << 63))
+                           for bit in range(width, size)]]
+    return plain, changed
+
+
+def linked_pairs(prints: DataFrame, distance: int, length: int = 2) -> DataFrame:
     """Pairs (a, b) that connect all fingerprints at most ``distance`` bits apart.
 
     ``prints`` has distinct values ``fp``. Members of one bucket are first tied to
     the bucket's smallest fingerprint where it is near enough; the join then leaves
     out pairs tied to the same one, so a large group of near copies gives links in
-    proportion to its size and not all of its pairs.
+    proportion to its size and not all of its pairs. ``length`` is the number of
+    segments looked up, 2 to 4; it changes the work and not the groups.
     """
     ring = segment_layout(distance)
+    length = min(length, len(ring))
+    exact, near = (F.array(*keys) for keys in chain_keys(distance, length))
+    other = near if length * distance // len(ring) > 1 else exact
 
     def segment(fp, i):
         low, width = ring[i % len(ring)]
         return F.shiftrightunsigned(fp, low).bitwiseAND(F.lit((1 << width) - 1))
 
-    def key(i, first, second):
-        return (F.lit(i << 44) + F.shiftleft(first, 22) + second).cast("long")
-
-    exact = F.array(*[key(i, segment(F.col("fp"), i), segment(F.col("fp"), i + 1))
-                      for i in range(len(ring))])
-    near = F.array(*[key(i, segment(F.col("fp"), i),
-                         segment(F.col("fp"), i + 1).bitwiseXOR(F.lit(flip)))
-                     for i in range(len(ring))
-                     for flip in [0, *(1 << b for b in range(ring[(i + 1) % len(ring)][1]))]])
-
     def differing(a, b):
         return F.bit_count(a.bitwiseXOR(b))
 
@@ -105,14 +127,14 @@ def linked_pairs(prints: DataFrame, distance: int) -> DataFrame:
     left = tied.select(F.col("fp").alias("a"), F.col("hub").alias("a_hub"),
                        F.explode(near).alias("key"))
     right = tied.select(F.col("fp").alias("b"), F.col("hub").alias("b_hub"),
-                        F.explode(exact).alias("key"))
+                        F.explode(other).alias("key"))
     change = F.col("a").bitwiseXOR(F.col("b"))
     chains = F.lit(False)
     for start in range(len(ring)):
         total, chain = F.lit(0), F.lit(True)
-        for length in range(1, len(ring) + 1):
-            total = total + F.bit_count(segment(change, start + length - 1))
-            chain = chain & (total <= length * distance // len(ring))
+        for count in range(1, len(ring) + 1):
+            total = total + F.bit_count(segment(change, start + count - 1))
+            chain = chain & (total <= count * distance // len(ring))
         chains = chains | chain
     pairs = left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b"))
                       & (F.col("a_hub") != F.col("b_hub")) & chains
@@ -134,7 +156,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS,
                          ).checkpoint()
     smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fp"))
     distinct = prints.groupBy("fp").agg(smallest.alias("least"))
-    groups = connected_components(linked_pairs(distinct.select("fp"), distance))
+    length = 2 if prints.count() <= SHORT_CHAIN_TEXTS else LONG_CHAIN
+    groups = connected_components(linked_pairs(distinct.select("fp"), distance, length))
     labelled = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("component"))
     least = labelled.groupBy("component").agg(F.min("least").alias("first"))
