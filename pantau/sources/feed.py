@@ -169,23 +169,29 @@ def lines_of(records: DataFrame, fetches: DataFrame) -> DataFrame:
     return records.join(wanted, "fetch_id", "left_semi")
 
 
-def feed_completeness_plan(fetches: DataFrame, records: DataFrame, pages: DataFrame
-                           ) -> DataFrame:
-    """Landed lines of every fetch against the counts that the service announced.
+def compared_with_announced(fetches: DataFrame, landed: DataFrame, pages: DataFrame) -> DataFrame:
+    """``fetches`` with their announced, landed and missing records.
 
-    Lines lacking on one page are not made up for by extra lines on another.
+    ``landed`` counts lines per fetch and page. Lines lacking on one page are not made up
+    for by extra lines on another. A fetch without pages has no announced or missing records.
     """
-    landed = records.groupBy("fetch_id", "page_no").agg(F.count(F.lit(1)).alias("landed"))
     lacking = F.greatest(F.col("announced_records") - F.coalesce("landed", F.lit(0)), F.lit(0))
     announced = (pages.join(landed, ["fetch_id", "page_no"], "left").groupBy("fetch_id")
                  .agg(F.sum("announced_records").alias("announced_records"),
                       F.sum(lacking).alias("missing_records")))
     totals = landed.groupBy("fetch_id").agg(F.sum("landed").alias("landed_records"))
     return (fetches.join(announced, "fetch_id", "left").join(totals, "fetch_id", "left")
-            .select("fetch_id", "cod", "req_year", "announced_records",
-                    F.coalesce("landed_records", F.lit(0)).cast(T.LongType())
-                    .alias("landed_records"), "missing_records",
-                    (F.col("missing_records") == 0).alias("complete")))
+            .withColumn("landed_records",
+                        F.coalesce("landed_records", F.lit(0)).cast(T.LongType())))
+
+
+def feed_completeness_plan(fetches: DataFrame, records: DataFrame, pages: DataFrame
+                           ) -> DataFrame:
+    """Landed lines of every fetch against the counts that the service announced."""
+    landed = records.groupBy("fetch_id", "page_no").agg(F.count(F.lit(1)).alias("landed"))
+    return compared_with_announced(fetches, landed, pages).select(
+        "fetch_id", "cod", "req_year", "announced_records", "landed_records", "missing_records",
+        (F.col("missing_records") == 0).alias("complete"))
 
 
 def feed_fetch_choice_plan(fetches: DataFrame, records: DataFrame) -> DataFrame:

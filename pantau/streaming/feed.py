@@ -268,7 +268,8 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set(key, before)
 
 
-def _feed_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def feed_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The lines landed under ``root`` as a stream, and the table of fetches."""
     path = table_path(root, "feed_records")
     lines = (feed_line_stream(spark, path) if is_folder(spark, path)
              else feed_line_stream(spark, root, path.rsplit("/", 1)[-1]))
@@ -280,7 +281,7 @@ def run_stream_feed_landing(spark: SparkSession, root: str, work: str | None = N
     """Land every line available under ``root`` and return the landed facts."""
     work = work or new_work_folder(spark, "pantau-landing")
     store = TableStore(spark, f"{work}/tables", schemas=LANDING_SCHEMAS)
-    lines, fetches = _feed_inputs(spark, root)
+    lines, fetches = feed_inputs(spark, root)
     with state_partitions(spark):
         land_feed(lines, fetches, store, f"{work}/_checkpoint").awaitTermination()
     return store.read(LANDED_FACTS)
@@ -291,7 +292,7 @@ def run_stream_current_snapshot(spark: SparkSession, root: str, work: str | None
     """Keep the snapshot over every line available under ``root``; return it."""
     work = work or new_work_folder(spark, "pantau-snapshot")
     store = TableStore(spark, f"{work}/tables")
-    lines, fetches = _feed_inputs(spark, root)
+    lines, fetches = feed_inputs(spark, root)
     with state_partitions(spark):
         maintain_current_snapshot(lines, fetches, store,
                                   f"{work}/_checkpoint").awaitTermination()
@@ -303,7 +304,7 @@ def run_stream_current_totals(spark: SparkSession, root: str, work: str | None =
     """Keep the running totals over every line available under ``root``."""
     work = work or new_work_folder(spark, "pantau-totals")
     store = TableStore(spark, f"{work}/tables")
-    lines, fetches = _feed_inputs(spark, root)
+    lines, fetches = feed_inputs(spark, root)
     with state_partitions(spark):
         maintain_current_totals(lines, fetches, store,
                                 f"{work}/_checkpoint").awaitTermination()
