@@ -54,6 +54,10 @@ LANDED_FACTS_SCHEMA = T.StructType(
 # Quarantined lines: position, arrival time, the line as landed and the reason.
 QUARANTINE_SCHEMA = T.StructType(
     list(FEED_RECORDS_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
+# Snapshot rows: the year and time of the fetch's request, then the landed fact row.
+SNAPSHOT_SCHEMA = T.StructType(
+    [T.StructField("req_year", T.IntegerType()), T.StructField("requested_at", T.TimestampType())]
+    + LANDED_FACTS_SCHEMA.fields)
 LANDING_SCHEMAS = {LANDED_FACTS: LANDED_FACTS_SCHEMA, QUARANTINE: QUARANTINE_SCHEMA}
 
 
@@ -101,8 +105,10 @@ def landing_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         facts = (batch.where(F.col("good") & F.col("__usable"))
                  .select(*POSITION, "received_at", *typed_fact_columns()))
         bad = batch.where(~F.col("good")).select(*POSITION, "received_at", "record", "reason")
-        store.append(LANDED_FACTS, _not_landed(store, LANDED_FACTS, facts), tag=tag)
-        store.append(QUARANTINE, _not_landed(store, QUARANTINE, bad), tag=tag)
+        # Laid out by fetch, so that a later batch searches only its own fetches for repeats.
+        for name, lines in ((LANDED_FACTS, facts), (QUARANTINE, bad)):
+            store.append(name, _not_landed(store, name, lines), tag=tag,
+                         partition_by=["fetch_id"])
     finally:
         batch.unpersist()
 
@@ -168,7 +174,9 @@ def _snapshot_table(year) -> str:
 
 
 def read_current_snapshot(store: TableStore) -> DataFrame:
-    """The snapshot of every requested year, as one frame."""
+    """The snapshot of every requested year, as one frame; no rows before any usable line."""
+    if not store.has_table(SNAPSHOT_YEARS):
+        return store.spark.createDataFrame([], SNAPSHOT_SCHEMA)
     years = sorted({r["req_year"] for r in store.read(SNAPSHOT_YEARS).collect()}, key=str)
     return reduce(DataFrame.unionByName, [store.read(_snapshot_table(y)) for y in years])
 

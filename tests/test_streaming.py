@@ -161,3 +161,24 @@ def test_very_late_and_repeated_lines_from_a_folder_are_landed_once(spark, work)
     assert sorted(r["line_no"] for r in got["facts"].collect()) == [1, 2, 3]
     assert sorted(r["line_no"] for r in got["snapshot"].collect()) == [1, 2, 3]
     assert [(r["lines"], r["debitur"]) for r in got["totals"].collect()] == [(3, 6)]
+
+
+def test_an_empty_feed_gives_no_rows(spark, work):
+    from pantau.schemas import FEED_FETCHES_SCHEMA, FEED_RECORDS_SCHEMA
+    from tests.helpers import write_tables
+    root = write_tables(spark, f"{work}/in", {
+        "feed_fetches": spark.createDataFrame([], FEED_FETCHES_SCHEMA),
+        "feed_records": spark.createDataFrame([], FEED_RECORDS_SCHEMA).coalesce(1)})
+    for run in (streaming.run_stream_feed_landing, streaming.run_stream_current_snapshot,
+                streaming.run_stream_current_totals):
+        assert run(spark, root).collect() == []
+
+
+def test_landed_lines_lie_in_folders_of_their_fetch(spark, sf001, work):
+    streaming.run_stream_feed_landing(spark, sf001, work)
+    store = TableStore(spark, f"{work}/tables", schemas=streaming.LANDING_SCHEMAS)
+    for name in (streaming.LANDED_FACTS, streaming.QUARANTINE):
+        table = store.read(name)
+        folder = F.regexp_extract(F.input_file_name(), "/fetch_id=([0-9]+)/", 1)
+        assert table.count() > 0
+        assert table.where(folder != F.col("fetch_id").cast("string")).count() == 0
