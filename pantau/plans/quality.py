@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from pantau.functions.scalar import ALL_YEARS, as_of_timestamp, year_label
 from pantau.operators.filters import filter_year
-from pantau.operators.join import is_small, null_safe_condition
+from pantau.operators.join import MAX_BROADCAST_BYTES, is_small, null_safe_condition
 from pantau.plans.breakdown import source_partials
 from pantau.schemas import (CHART_DIMENSIONS, FACT_COLUMNS, FACT_TEXT_COLUMNS, FACT_TYPES,
                             MONEY_SUM)
@@ -29,6 +29,9 @@ VARIANT_COLUMNS = ["jk", "usia", "tenor", "jenisakad", "skema", "pembiayaan", "p
 #: Characters in which a misspelt province may differ from its name on the map.
 MAX_EDITS = 2
 
+#: Repeated row hashes that are broadcast at most, at four bytes each.
+MAX_REPEATED_HASHES = MAX_BROADCAST_BYTES // 4
+
 # Kinds of partial total checked for collisions: the ungrouped total and these.
 COLLISION_COLUMNS = ["jk", "usia", "tenor", "jenisakad", "skema", "pembiayaan", "provinsi"]
 
@@ -165,18 +168,31 @@ def overlap_months(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_rows_plan(df: DataFrame, columns=FACT_COLUMNS) -> DataFrame:
     """Distinct rows occurring at least twice, with their number of copies.
 
-    A plain GROUP BY over every column: Spark combines map-side, so repeats
-    inside a task collapse before the shuffle.
+    Nearly all rows are distinct, so only their hashes are shuffled at first. Rows whose
+    hash occurs once are then left out where they are read, and a GROUP BY over every
+    column compares the others. The repeated hashes are broadcast in short form, in lists
+    by their first bits; where they are more than MAX_REPEATED_HASHES, all rows are grouped.
     """
+    def short(row_hash: Column) -> tuple[Column, Column]:
+        return F.shiftrightunsigned(row_hash, 48), row_hash.bitwiseAND(0x7FFFFFFF).cast("int")
+
+    start, rest = short(F.col("hash"))
+    repeated = (df.select(F.xxhash64(*columns).alias("hash")).groupBy("hash").count()
+                .where("count > 1").groupBy(start.alias("__start"))
+                .agg(F.collect_list(rest).alias("__rests")).checkpoint())
+    if (repeated.agg(F.sum(F.size("__rests"))).first()[0] or 0) <= MAX_REPEATED_HASHES:
+        start, rest = short(F.xxhash64(*columns))
+        df = df.join(F.broadcast(repeated), (start == F.col("__start"))
+                     & F.array_contains("__rests", rest), "left_semi")
     return (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
 def duplicate_fact_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows repeated within a fact table (all 16 columns equal, NULLs equal)."""
-    frames = [duplicate_rows_plan(df).select(F.lit(src).alias("src"), *FACT_COLUMNS, "copies")
-              for src, df in load_facts(spark, root).sources()]
-    return frames[0].unionByName(frames[1])
+    history, current = [df.select(F.lit(src).alias("src"), *FACT_COLUMNS)
+                        for src, df in load_facts(spark, root).sources()]
+    return duplicate_rows_plan(history.unionByName(current), ["src", *FACT_COLUMNS])
 
 
 def partial_collisions_plan(facts: Facts, year=ALL_YEARS,

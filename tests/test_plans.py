@@ -9,6 +9,7 @@ import re
 from pantau.plans import charts, dashboard
 from pantau.plans.breakdown import breakdowns
 from pantau.sources.tables import load_facts
+from tests.helpers import rows_of
 
 
 def plan_text(df) -> str:
@@ -79,3 +80,23 @@ def test_broadcast_needs_a_measured_size_bound(spark):
     assert hinted(broadcast_if_small(small))
     assert not hinted(broadcast_if_small(small, max_bytes=10))
     assert not hinted(broadcast_if_small(small, max_rows=1))
+
+
+def test_only_repeated_rows_are_grouped_whole(spark, sf001, monkeypatch):
+    from pantau.plans import quality
+    report = quality.duplicate_fact_rows(spark, sf001)
+    assert "BroadcastHashJoin LeftSemi" in plan_text(report)
+    # With more repeats than may be broadcast all rows are grouped, with the same result.
+    monkeypatch.setattr(quality, "MAX_REPEATED_HASHES", 0)
+    grouped = quality.duplicate_fact_rows(spark, sf001)
+    assert "BroadcastHashJoin" not in plan_text(grouped)
+    assert rows_of(report) == rows_of(grouped)
+
+
+def test_rows_with_one_hash_are_told_apart(spark):
+    from pantau.plans import quality
+    # NULLs do not change a hash, so the first two rows share theirs.
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("b", None), ("b", None), (None, None),
+                                  (None, None), (None, None)], "x string, y string")
+    assert rows_of(quality.duplicate_rows_plan(rows, ["x", "y"])) == {
+        ("b", None, 2): 1, (None, None, 3): 1}
