@@ -4,8 +4,8 @@ A text starts as single characters. An agenda holds every pair of neighbouring
 symbols that together spell a vocabulary piece, best score first and leftmost among
 equals; the head is merged and the pairs that arise join the agenda, until it is
 empty. Characters without a piece are written as bytes. No piece holds a space after
-another character, so texts are cut into words there, and each task keeps the ids of
-the words it has seen. The sentencepiece library can check every Arrow batch.
+another character, and few mix letters with punctuation, so texts are cut into words
+there, and each task keeps the ids of the words it has seen. The sentencepiece library can check every Arrow batch.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Bytes of words and ids that a task remembers before it starts afresh, and the
 #: memory that an entry takes besides.
-REMEMBERED, ENTRY = 48 << 20, 200
+REMEMBERED, ENTRY = 96 << 20, 200
 #: Characters from which on a word is merged on its own.
 LONG = 200
 #: Characters of text that are encoded at a time.
@@ -78,6 +78,30 @@ def keeps_bytes(text: str) -> bool:
     return SPACE not in text
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts text, with SPACE for spaces, only where no piece holds the characters on both sides.
+
+    These cuts lie before spaces, and between letters and marks: a full stop, all that
+    stands next to it or to another mark in some piece, and ASCII characters that stand
+    next to none, such as digits.
+    """
+    near: dict[str, set[str]] = {chr(i): set() for i in range(128)}
+    for piece in pieces:
+        if SPACE in (body := piece.lstrip(SPACE)):
+            return re.compile(r"(?s).+")
+        for a, b in zip(body, body[1:]):
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    waiting = [".", *(c for c, others in near.items() if not others)]
+    marks = set(waiting)
+    while waiting:
+        new = near[waiting.pop()] - marks
+        marks |= new
+        waiting += new
+    some = re.escape("".join(sorted(marks)))
+    return re.compile(f"{SPACE}*(?:[{some}]+|[^{SPACE}{some}]+)|{SPACE}+")
+
+
 class PieceEncoder:
     """Encodes texts to packed ids (little-endian, 32 bits each) and back."""
 
@@ -100,8 +124,7 @@ class PieceEncoder:
         self.pairs = Lookup(left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64))
         self.made, self.costs = made, np.append(costs.astype(float), np.inf)
         self.leading = {i for piece, i in pieces.items() if piece[0] == SPACE}
-        inner = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self.words = re.compile(r"(?s).+" if inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.words = word_pattern(pieces)
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -112,7 +135,7 @@ class PieceEncoder:
             if self.held > self.remembered:
                 self.known.clear()
                 self.held = 0
-            self._learn(list(set().union(*cut) - self.known.keys()))
+            self._learn([word for word in set().union(*cut) if word not in self.known])
             for words in cut:
                 ids = b"".join(map(self.known.__getitem__, words))
                 yield ids.join(self.edges) if edges else ids
@@ -153,11 +176,9 @@ class PieceEncoder:
             for k, byte in enumerate(chr(letter).encode()):
                 ids[at[odd[letters == letter]] + k] = self.single[byte]
         ends = 4 * np.cumsum(np.bincount(owner, width, len(words)).astype(np.int64))
-        packed, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist()):
-            self.known[word] = packed[start:end]
-            self.held += ENTRY + 2 * len(word) + end - start
-            start = end
+        packed, ends = ids.tobytes(), ends.tolist()
+        self.known.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends))))
+        self.held += ENTRY * len(words) + 2 * sum(map(len, words)) + len(packed)
 
     def _rows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.pairs.find(left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64))

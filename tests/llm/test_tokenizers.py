@@ -148,3 +148,15 @@ def test_alignment_without_tokens(spark):
     blank = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert as_set(alignment.align_documents(blank)) == [(1, 0, 0, 0, 0, 0, 0, ""),
                                                         (2, 0, 0, 0, 0, 0, 0, "")]
+
+
+def test_words_are_remembered_without_their_punctuation():
+    encoder = pieces.PieceEncoder(pieces.load_model(pieces.model_path(None)))
+    list(encoder.encode_all(["alpha, alpha. alpha\nalpha 7"]))
+    assert set(encoder.known) == {"▁alpha", ",", ".", "\n", "alpha", "▁7"}
+
+
+def test_pieces_that_mix_letters_and_marks_stay_whole():
+    words = pieces.word_pattern(["▁a", "a.", "b,", ",."])
+    assert words.findall("▁a.b,▁▁7é") == ["▁a.b,", "▁▁7", "é"]
+    assert pieces.word_pattern(["a▁b"]).findall("▁a▁b") == ["▁a▁b"]
