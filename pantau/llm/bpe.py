@@ -18,6 +18,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ VOCABULARY = "byte_bpe_50k.json"
 REMEMBERED, ENTRY = 48 << 20, 200
 #: Characters of text that are encoded at a time.
 BLOCK = 1 << 20
+#: Texts of an Arrow batch that ``encode_column`` turns into ids at a time.
+AT_ONCE = 256
 #: Bytes from which on a piece is merged on its own.
 LONG = 200
 
@@ -246,11 +249,14 @@ def encode_column(text: Column, spark: SparkSession, path: str | None = None) ->
     """
     shared = spark.sparkContext.broadcast(load_vocabulary(vocabulary_path(path)))
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
-        for series in texts:
-            yield pd.Series(list(encoder.encode_all(series)), dtype=object)
+        for batch in batches:
+            # Only a few texts at a time become Python objects, so that workers stay small.
+            for start in range(0, len(batch), AT_ONCE):
+                texts = batch.slice(start, AT_ONCE).to_pylist()
+                yield pa.array(encoder.encode_all(texts), pa.binary())
 
     return encode(text)
 

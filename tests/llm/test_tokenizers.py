@@ -160,3 +160,11 @@ def test_pieces_that_mix_letters_and_marks_stay_whole():
     words = pieces.word_pattern(["▁a", "a.", "b,", ",."])
     assert words.findall("▁a.b,▁▁7é") == ["▁a.b,", "▁▁7", "é"]
     assert pieces.word_pattern(["a▁b"]).findall("▁a▁b") == ["▁a▁b"]
+
+
+def test_every_text_of_a_large_batch_is_encoded(spark):
+    texts = [None if i % 7 == 0 else "" if i % 7 == 1 else f"text {i}" for i in range(600)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").coalesce(1)
+    encoder = bpe.Encoder(bpe.load_vocabulary(bpe.vocabulary_path(None)))
+    got = rows.select("i", bpe.encode_column(rows["text"], spark)).collect()
+    assert {i: bytes(ids) for i, ids in got} == dict(enumerate(encoder.encode_all(texts)))
